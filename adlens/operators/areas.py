@@ -61,10 +61,14 @@ def event_cell_counts(events: DataFrame) -> DataFrame:
     )
 
 
+def _missed_cells(events: DataFrame, cache: DataFrame) -> DataFrame:
+    """(geohash, events) of in-bounds cells without a usable cached answer."""
+    return event_cell_counts(events).join(usable_cache(cache).select("geohash"), "geohash", "left_anti")
+
+
 def area_cache_misses(events: DataFrame, cache: DataFrame, geocode_areas: DataFrame) -> DataFrame:
     """Cells with events but no usable cached answer, with whether a stored response answers them."""
-    misses = event_cell_counts(events).join(usable_cache(cache).select("geohash"), "geohash", "left_anti")
-    return misses.join(cell_answers(geocode_areas), "geohash", "left").select(
+    return _missed_cells(events, cache).join(cell_answers(geocode_areas), "geohash", "left").select(
         "geohash", "events", F.col("answer").isNotNull().alias("has_answer")
     )
 
@@ -74,8 +78,9 @@ def refresh_area_cache(events: DataFrame, cache: DataFrame, geocode_areas: DataF
 
     Rows with areas never change. Missed cells carry their answer, or an empty
     list when no stored response answers them, and are added when absent.
+    Both branches read the same missed-cell plan, so its shuffle is reused.
     """
-    misses = area_cache_misses(events, cache, geocode_areas).select("geohash")
+    misses = _missed_cells(events, cache).select("geohash")
     resolved = misses.join(cell_answers(geocode_areas), "geohash", "left").select(
         "geohash",
         F.coalesce(F.col("answer"), F.array().cast("array<string>")).alias("areas"),

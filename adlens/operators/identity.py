@@ -71,13 +71,15 @@ def _small_star(e: DataFrame) -> DataFrame:
 
 
 def _is_star_forest(e: DataFrame) -> bool:
-    """True when every edge joins a leaf to a centre that has no smaller neighbour."""
-    deg = e.groupBy("hi").agg(F.count(F.lit(1)).alias("n"))
-    multi = deg.where(F.col("n") > 1).limit(1).count()
-    if multi:
-        return False
-    chained = e.join(deg.select(F.col("hi").alias("lo")), "lo", "left_semi").limit(1).count()
-    return chained == 0
+    """True when every edge joins a leaf to a centre that has no smaller neighbour.
+
+    One small action: count the vertices that have two smaller neighbours or
+    are both a leaf (larger end) and a centre (smaller end) of some edge.
+    """
+    as_leaf = e.groupBy(F.col("hi").alias("v")).agg(F.count(F.lit(1)).alias("up"))
+    as_centre = e.select(F.col("lo").alias("v")).distinct().withColumn("down", F.lit(1))
+    bad = as_leaf.join(as_centre, "v", "left").where((F.col("up") > 1) | F.col("down").isNotNull())
+    return bad.limit(1).count() == 0
 
 
 def connected_components(spark: SparkSession, edges: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFrame:
@@ -89,10 +91,12 @@ def connected_components(spark: SparkSession, edges: DataFrame, max_rounds: int
     dst = ids.select(F.col("id").alias("dst"), F.col("vid").alias("b"))
     e = _orient(edges.join(src, "src").join(dst, "dst")).distinct().checkpoint()
     for _ in range(max_rounds):
-        e = _orient(_large_star(e)).distinct()
-        e = _orient(_small_star(e)).distinct().checkpoint()
         if _is_star_forest(e):
             break
+        # Duplicate edges from large-star do not change small-star's minima,
+        # and the distinct after small-star removes them.
+        e = _orient(_large_star(e))
+        e = _orient(_small_star(e)).distinct().checkpoint()
     else:
         raise RuntimeError(f"connected components did not converge in {max_rounds} rounds")
     labels = ids.join(e.select(F.col("hi").alias("vid"), F.col("lo").alias("cid")), "vid", "left").select(
