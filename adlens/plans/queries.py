@@ -329,4 +329,61 @@ def top_tags_per_profile(spark: SparkSession, base_dir: str) -> DataFrame:
     return profiles.top_tags(unified_profiles(spark, base_dir), "component", 5)
 
 
+
+
+# ---------------------------------------------------------------- streaming (run to completion over the table)
+
+
+def _table_glob(base_dir: str, name: str) -> str:
+    """A glob naming one table file, accepted by the file stream source."""
+    path = f"{base_dir.rstrip('/')}/{name}.parquet"
+    return path[:-1] + "[" + path[-1] + "]"
+
+
+def stream_location_funnel(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Streams the received lines through the running province/city funnel and returns the final report."""
+    from adlens.streaming import jobs as sj
+
+    run = sj.new_run_dir(spark, "stream_location_funnel")
+    sj.location_funnel_stream(spark, _table_glob(base_dir, "ad_log_lines"), f"{run}/checkpoint", f"{run}/out").awaitTermination()
+    return sj.location_funnel_report(spark, f"{run}/out")
+
+
+def stream_event_tags(spark: SparkSession, base_dir: str) -> DataFrame:
+    from adlens.streaming import jobs as sj
+
+    run = sj.new_run_dir(spark, "stream_event_tags")
+    sj.event_tags_stream(
+        spark, _table_glob(base_dir, "ad_log_lines"), inputs.dictionary(spark, base_dir),
+        inputs.stopwords(spark, base_dir), f"{run}/checkpoint", f"{run}/out",
+    ).awaitTermination()
+    return spark.read.parquet(f"{run}/out")
+
+
+def stream_profile_by_primary_id(spark: SparkSession, base_dir: str) -> DataFrame:
+    from adlens.streaming import jobs as sj
+
+    run = sj.new_run_dir(spark, "stream_profile_by_primary_id")
+    sj.profile_stream(
+        spark, _table_glob(base_dir, "ad_log_lines"), inputs.dictionary(spark, base_dir),
+        inputs.stopwords(spark, base_dir), f"{run}/checkpoint", f"{run}/out",
+    ).awaitTermination()
+    return sj.profile_report(spark, f"{run}/out")
+
+
+def stream_poi_area_counts(spark: SparkSession, base_dir: str) -> DataFrame:
+    from adlens.streaming import jobs as sj
+
+    run = sj.new_run_dir(spark, "stream_poi_area_counts")
+    sj.poi_area_count_stream(spark, _table_glob(base_dir, "geocode_responses"), f"{run}/checkpoint", f"{run}/out").awaitTermination()
+    return sj.poi_area_count_report(spark, f"{run}/out")
+
+
+def stream_hourly_funnel_watermarked(spark: SparkSession, base_dir: str) -> DataFrame:
+    from adlens.streaming import jobs as sj
+
+    run = sj.new_run_dir(spark, "stream_hourly_funnel_watermarked")
+    sj.hourly_funnel_stream(spark, _table_glob(base_dir, "ad_log_lines"), f"{run}/checkpoint", f"{run}/out").awaitTermination()
+    return spark.read.parquet(f"{run}/out")
+
 __all__ = [n for n in dir() if not n.startswith("_") and n not in {"DataFrame", "SparkSession", "F", "MEASURES", "annotations"}]
