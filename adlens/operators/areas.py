@@ -61,14 +61,30 @@ def event_cell_counts(events: DataFrame) -> DataFrame:
     )
 
 
-def _missed_cells(events: DataFrame, cache: DataFrame) -> DataFrame:
-    """(geohash, events) of in-bounds cells without a usable cached answer."""
-    return event_cell_counts(events).join(usable_cache(cache).select("geohash"), "geohash", "left_anti")
+def _cells_and_cache(events: DataFrame, cache: DataFrame) -> DataFrame:
+    """Full outer join of the cache with the in-bounds event cells.
+
+    Columns: geohash, _raw (cached text or NULL), _cached, events (0 when none) and
+    _miss (events occur but the cache has no usable answer). Both sides are
+    keyed by geohash, so the aggregate's partitioning feeds the join.
+    """
+    cells = event_cell_counts(events)
+    both = cache.select("geohash", F.col("areas").alias("_raw"), F.lit(True).alias("_cached")).join(
+        cells, "geohash", "full_outer"
+    )
+    return both.select(
+        "geohash",
+        "_raw",
+        F.coalesce(F.col("_cached"), F.lit(False)).alias("_cached"),
+        F.coalesce(F.col("events"), F.lit(0)).cast("long").alias("events"),
+        (F.col("events").isNotNull() & ~not_blank("_raw")).alias("_miss"),
+    )
 
 
 def area_cache_misses(events: DataFrame, cache: DataFrame, geocode_areas: DataFrame) -> DataFrame:
     """Cells with events but no usable cached answer, with whether a stored response answers them."""
-    return _missed_cells(events, cache).join(cell_answers(geocode_areas), "geohash", "left").select(
+    misses = _cells_and_cache(events, cache).where("_miss")
+    return misses.join(cell_answers(geocode_areas), "geohash", "left").select(
         "geohash", "events", F.col("answer").isNotNull().alias("has_answer")
     )
 
@@ -78,18 +94,17 @@ def refresh_area_cache(events: DataFrame, cache: DataFrame, geocode_areas: DataF
 
     Rows with areas never change. Missed cells carry their answer, or an empty
     list when no stored response answers them, and are added when absent.
-    Both branches read the same missed-cell plan, so its shuffle is reused.
+    One pass: cache and event cells are joined once, then the answers.
     """
-    misses = _missed_cells(events, cache).select("geohash")
-    resolved = misses.join(cell_answers(geocode_areas), "geohash", "left").select(
+    rows = _cells_and_cache(events, cache).where(F.col("_cached") | F.col("_miss"))
+    ans = cell_answers(geocode_areas)
+    return rows.join(ans, "geohash", "left").select(
         "geohash",
-        F.coalesce(F.col("answer"), F.array().cast("array<string>")).alias("areas"),
-        F.lit(True).alias("refreshed"),
-    )
-    kept = cache.join(misses, "geohash", "left_anti").select(
-        "geohash", split_areas(F.col("areas")).alias("areas"), F.lit(False).alias("refreshed")
+        F.when(F.col("_miss"), F.coalesce(F.col("answer"), F.array().cast("array<string>")))
+        .otherwise(split_areas(F.col("_raw")))
+        .alias("areas"),
+        F.col("_miss").alias("refreshed"),
     )
-    return kept.unionByName(resolved)
 
 
 def _area_rows(events: DataFrame, cells: DataFrame) -> DataFrame:

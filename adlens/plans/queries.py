@@ -276,11 +276,17 @@ def approx_tag_reach(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def _id_list_tags(spark: SparkSession, base_dir: str) -> DataFrame:
+    # The refreshed cache (one row per cell) is materialised in the reliable
+    # checkpoint folder, so the tagging plan reads it instead of re-planning
+    # and re-running the refresh inside a much larger plan.
+    from adlens.session import ensure_checkpoint_dir
+
+    ensure_checkpoint_dir(spark)
     return profiles.id_list_tags(
         inputs.events(spark, base_dir),
         inputs.dictionary(spark, base_dir),
         inputs.stopwords(spark, base_dir),
-        refresh_area_cache(spark, base_dir),
+        refresh_area_cache(spark, base_dir).checkpoint(),
     )
 
 
