@@ -12,11 +12,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from adlens.functions.funnel import MEASURES
 from adlens.operators import areas, identity, keywords, poi, profiles, reports, tagging
 from adlens.plans import inputs
 from adlens.sources import log_text
-from adlens.sources.tables import read_table
 
 # ---------------------------------------------------------------- ingest
 
@@ -392,4 +390,32 @@ def stream_hourly_funnel_watermarked(spark: SparkSession, base_dir: str) -> Data
     sj.hourly_funnel_stream(spark, _table_glob(base_dir, "ad_log_lines"), f"{run}/checkpoint", f"{run}/out").awaitTermination()
     return spark.read.parquet(f"{run}/out")
 
-__all__ = [n for n in dir() if not n.startswith("_") and n not in {"DataFrame", "SparkSession", "F", "MEASURES", "annotations"}]
+
+
+def incremental_identity_merge(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Builds state from all days but the last, then folds the last day in.
+
+    The last day is the latest well-formed request date in the log; events
+    without one belong to the history. Returns the merged profiles, which
+    equal those of :func:`unified_profiles` over the whole log.
+    """
+    from adlens.operators.incremental import merge_increment
+    from adlens.session import ensure_checkpoint_dir
+
+    ensure_checkpoint_dir(spark)
+    ev = inputs.events(spark, base_dir)
+    day = F.when(
+        F.col("requestdate").rlike(reports.HOUR_PATTERN), F.substring("requestdate", 1, 10)
+    )
+    last = ev.select(F.max(day).alias("d")).first()["d"]
+    is_new = F.coalesce(day == F.lit(last), F.lit(False))
+    history, batch = ev.where(~is_new), ev.where(is_new)
+    d, s = inputs.dictionary(spark, base_dir), inputs.stopwords(spark, base_dir)
+    cache = refresh_area_cache(spark, base_dir).checkpoint()
+    labels = identity.identity_components(spark, history).checkpoint()
+    merged = profiles.unified_profiles(profiles.id_list_tags(history, d, s, cache), labels).checkpoint()
+    _, updated = merge_increment(spark, labels, merged, profiles.id_list_tags(batch, d, s, cache))
+    return updated
+
+
+__all__ = [n for n in dir() if not n.startswith("_") and n not in {"DataFrame", "SparkSession", "F", "annotations"}]

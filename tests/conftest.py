@@ -14,6 +14,7 @@ def spark():
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.ui.enabled", "false")
+        .config("spark.sql.warehouse.dir", tempfile.mkdtemp(prefix="adlens-test-warehouse-"))
         .getOrCreate()
     )
     s.sparkContext.setLogLevel("ERROR")
@@ -40,3 +41,12 @@ def sf01(data_root):
 @pytest.fixture()
 def scratch():
     return tempfile.mkdtemp(prefix="adlens-test-")
+
+
+def make_events(spark, rows):
+    """Ad log rows from dicts; unset strings are '' and unset numbers 0."""
+    from adlens.schema import AD_LOG_FIELDS, AD_LOG_SCHEMA
+
+    defaults = {"string": "", "int": 0, "double": 0.0}
+    data = [tuple(r.get(n, defaults[k]) for n, k in AD_LOG_FIELDS) for r in rows]
+    return spark.createDataFrame(data, AD_LOG_SCHEMA)
