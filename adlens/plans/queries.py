@@ -418,4 +418,5 @@ def incremental_identity_merge(spark: SparkSession, base_dir: str) -> DataFrame:
     return updated
 
 
-__all__ = [n for n in dir() if not n.startswith("_") and n not in {"DataFrame", "SparkSession", "F", "annotations"}]
+__all__ = [n for n, v in list(globals().items())
+           if callable(v) and not n.startswith("_") and getattr(v, "__module__", "") == __name__]
