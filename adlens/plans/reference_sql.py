@@ -429,6 +429,23 @@ TOP_TAGS_PER_PROFILE_SQL = (
 )
 
 
+# ------------------------------------------------------------------ streams: final results over the typed lines
+
+
+def _over_typed_lines(sql: str) -> str:
+    """``sql`` with ``ad_events`` replaced by the lines typed as ingest types them."""
+    typed = f"ad_events AS ({INGEST_AD_LOG_SQL})"
+    if sql.startswith("WITH "):
+        return f"WITH {typed}, " + sql[len("WITH "):]
+    return f"WITH {typed} " + sql
+
+
+STREAM_LOCATION_FUNNEL_SQL = _over_typed_lines(LOCATION_FUNNEL_SQL)
+STREAM_EVENT_TAGS_SQL = _over_typed_lines(EVENT_TAGS_SQL)
+STREAM_PROFILE_BY_PRIMARY_ID_SQL = _over_typed_lines(PROFILE_BY_PRIMARY_ID_SQL)
+STREAM_POI_AREA_COUNTS_SQL = POI_AREA_COUNTS_SQL
+
+
 def by_query() -> dict[str, str]:
     """Reference SQL keyed by query name."""
     out = {}
