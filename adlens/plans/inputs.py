@@ -4,13 +4,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from adlens.plans.parallelism import spread
 from adlens.sources.dictionaries import app_dictionary, stopword_set, upsert_app_names
 from adlens.sources.geocode import parse_responses
 from adlens.sources.tables import read_table
 
 
 def events(spark: SparkSession, base_dir: str) -> DataFrame:
-    return read_table(spark, base_dir, "ad_events")
+    return spread(read_table(spark, base_dir, "ad_events"))
 
 
 def dictionary(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -30,7 +31,7 @@ def app_names(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def parsed_responses(spark: SparkSession, base_dir: str) -> DataFrame:
-    return parse_responses(read_table(spark, base_dir, "geocode_responses"))
+    return parse_responses(spread(read_table(spark, base_dir, "geocode_responses")))
 
 
 def area_cache(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -38,4 +39,4 @@ def area_cache(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def log_lines(spark: SparkSession, base_dir: str) -> DataFrame:
-    return read_table(spark, base_dir, "ad_log_lines")
+    return spread(read_table(spark, base_dir, "ad_log_lines"))

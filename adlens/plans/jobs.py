@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from adlens.operators import areas, identity, poi, profiles, reports, tagging
+from adlens.plans.parallelism import spread
 from adlens.sinks import writers
 from adlens.sources import log_text
 from adlens.sources.dictionaries import app_dictionary, stopword_set, upsert_app_names
@@ -21,6 +22,11 @@ def _read(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def _read_facts(spark: SparkSession, path: str) -> DataFrame:
+    """A fact table (log, lines, responses), spread when it arrives in few partitions."""
+    return spread(spark.read.parquet(path))
+
+
 # ---------------------------------------------------------------- ingest
 
 
@@ -32,7 +38,7 @@ def ingest_text_log(spark: SparkSession, log_path: str, out_path: str, partition
 
 def ingest_line_table(spark: SparkSession, lines_path: str, out_path: str, quarantine_path: str) -> None:
     """Type a table of received lines; lines of < 85 fields go to a quarantine table."""
-    lines = _read(spark, lines_path)
+    lines = _read_facts(spark, lines_path)
     writers.write_new_parquet(log_text.ingest_ad_log(lines), out_path)
     writers.write_new_parquet(
         log_text.rejected_lines(lines).select("file_name", "line_no", "received_at", "line", "field_count"),
@@ -44,14 +50,14 @@ def ingest_line_table(spark: SparkSession, lines_path: str, out_path: str, quara
 
 
 def region_volume_report(spark: SparkSession, log_path: str, destination: str, properties: dict | None = None) -> DataFrame:
-    report = reports.region_volume(_read(spark, log_path))
+    report = reports.region_volume(_read_facts(spark, log_path))
     writers.append_report(report, destination, properties)
     return report
 
 
 def region_volume_folders(spark: SparkSession, log_path: str, out_dir: str) -> DataFrame:
     """Event counts written as JSON in province/city folders."""
-    report = reports.region_volume(_read(spark, log_path))
+    report = reports.region_volume(_read_facts(spark, log_path))
     writers.write_partitioned_json(report, out_dir, ["provincename", "cityname"])
     return report
 
@@ -63,7 +69,7 @@ def funnel_report(spark: SparkSession, log_path: str, report: str, destination:
     ``report`` is one of location, location_flat, carrier, network, device,
     os or media (the media report also needs ``dictionary_path``).
     """
-    log = _read(spark, log_path)
+    log = _read_facts(spark, log_path)
     builders = {
         "location": lambda: reports.location_funnel(log, "nested"),
         "location_flat": lambda: reports.location_funnel(log, "flat"),
@@ -89,7 +95,7 @@ def funnel_report(spark: SparkSession, log_path: str, report: str, destination:
 
 def event_tags(spark: SparkSession, log_path: str, dictionary_path: str, stopwords_path: str, out_path: str) -> None:
     tags = tagging.event_tags(
-        _read(spark, log_path), app_dictionary(_read(spark, dictionary_path)), stopword_set(_read(spark, stopwords_path))
+        _read_facts(spark, log_path), app_dictionary(_read(spark, dictionary_path)), stopword_set(_read(spark, stopwords_path))
     )
     writers.write_new_parquet(tags, out_path)
 
@@ -97,7 +103,7 @@ def event_tags(spark: SparkSession, log_path: str, dictionary_path: str, stopwor
 def profile_by_primary_id(spark: SparkSession, log_path: str, dictionary_path: str, stopwords_path: str,
                           out_path: str) -> None:
     prof = profiles.profile_by_primary_id(
-        _read(spark, log_path), app_dictionary(_read(spark, dictionary_path)), stopword_set(_read(spark, stopwords_path))
+        _read_facts(spark, log_path), app_dictionary(_read(spark, dictionary_path)), stopword_set(_read(spark, stopwords_path))
     )
     writers.write_new_parquet(prof, out_path)
 
@@ -110,8 +116,8 @@ def load_app_dictionary(spark: SparkSession, dictionary_path: str, old_store_pat
 
 def refresh_area_cache(spark: SparkSession, log_path: str, cache_path: str, responses_path: str,
                        new_cache_path: str) -> None:
-    geo = parse_responses(_read(spark, responses_path)).select("request_id", "long", "lat", "areas")
-    refreshed = areas.refresh_area_cache(_read(spark, log_path), _read(spark, cache_path), geo)
+    geo = parse_responses(_read_facts(spark, responses_path)).select("request_id", "long", "lat", "areas")
+    refreshed = areas.refresh_area_cache(_read_facts(spark, log_path), _read(spark, cache_path), geo)
     writers.write_new_parquet(refreshed, new_cache_path)
 
 
@@ -119,7 +125,7 @@ def business_area_tags(spark: SparkSession, log_path: str, cache_path: str, resp
                        new_cache_path: str) -> DataFrame:
     """Refresh the cache into a new table first, then tag located events from it."""
     refresh_area_cache(spark, log_path, cache_path, responses_path, new_cache_path)
-    return areas.business_area_tags(_read(spark, log_path), _read(spark, new_cache_path))
+    return areas.business_area_tags(_read_facts(spark, log_path), _read(spark, new_cache_path))
 
 
 def profile_by_id_list(spark: SparkSession, log_path: str, dictionary_path: str, stopwords_path: str,
@@ -128,7 +134,7 @@ def profile_by_id_list(spark: SparkSession, log_path: str, dictionary_path: str,
     cache = f"{work_dir}/area_cache"
     refresh_area_cache(spark, log_path, cache_path, responses_path, cache)
     tagged = profiles.id_list_tags(
-        _read(spark, log_path), app_dictionary(_read(spark, dictionary_path)),
+        _read_facts(spark, log_path), app_dictionary(_read(spark, dictionary_path)),
         stopword_set(_read(spark, stopwords_path)), _read(spark, cache),
     )
     writers.write_new_parquet(profiles.profile_store(profiles.sum_tags(tagged, "ids"), "ids"), table_path)
@@ -141,7 +147,7 @@ def unified_profiles(spark: SparkSession, log_path: str, dictionary_path: str, s
     Intermediate tables (the refreshed cache and the component labels) are
     written under ``work_dir``, which cuts lineage between the stages.
     """
-    log = _read(spark, log_path)
+    log = _read_facts(spark, log_path)
     cache = f"{work_dir}/area_cache"
     labels = f"{work_dir}/components"
     refresh_area_cache(spark, log_path, cache_path, responses_path, cache)
@@ -163,16 +169,16 @@ def unified_profiles(spark: SparkSession, log_path: str, dictionary_path: str, s
 
 
 def quarantine_geocode_responses(spark: SparkSession, responses_path: str, quarantine_path: str) -> None:
-    writers.write_new_parquet(poi.invalid_responses(parse_responses(_read(spark, responses_path))), quarantine_path)
+    writers.write_new_parquet(poi.invalid_responses(parse_responses(_read_facts(spark, responses_path))), quarantine_path)
 
 
 def poi_area_counts(spark: SparkSession, responses_path: str) -> DataFrame:
-    return poi.poi_area_counts(parse_responses(_read(spark, responses_path)))
+    return poi.poi_area_counts(parse_responses(_read_facts(spark, responses_path)))
 
 
 def poi_type_counts(spark: SparkSession, responses_path: str, descending: bool = False) -> DataFrame:
-    return poi.poi_type_counts(parse_responses(_read(spark, responses_path)), descending)
+    return poi.poi_type_counts(parse_responses(_read_facts(spark, responses_path)), descending)
 
 
 def poi_type_lists(spark: SparkSession, responses_path: str) -> DataFrame:
-    return poi.poi_type_lists(parse_responses(_read(spark, responses_path)))
+    return poi.poi_type_lists(parse_responses(_read_facts(spark, responses_path)))
