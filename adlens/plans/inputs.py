@@ -10,8 +10,10 @@ from adlens.sources.geocode import parse_responses
 from adlens.sources.tables import read_table
 
 
-def events(spark: SparkSession, base_dir: str) -> DataFrame:
-    return spread(read_table(spark, base_dir, "ad_events"))
+def events(spark: SparkSession, base_dir: str, heavy: bool = False) -> DataFrame:
+    """The ad log; ``heavy`` spreads it first for per-row-heavy work (tagging, graphs)."""
+    df = read_table(spark, base_dir, "ad_events")
+    return spread(df) if heavy else df
 
 
 def dictionary(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -119,7 +119,7 @@ def business_area_funnel(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def approx_devices_by_province(spark: SparkSession, base_dir: str, rsd: float = 0.01) -> DataFrame:
-    ev = tagging.with_primary_id(inputs.events(spark, base_dir))
+    ev = tagging.with_primary_id(inputs.events(spark, base_dir, heavy=True))
     return ev.groupBy("provincename").agg(F.approx_count_distinct("primary_id", rsd).alias("devices"))
 
 
@@ -178,7 +178,7 @@ def _geocode_areas(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def event_geo_cells(spark: SparkSession, base_dir: str) -> DataFrame:
-    return areas.event_geo_cells(inputs.events(spark, base_dir))
+    return areas.event_geo_cells(inputs.events(spark, base_dir, heavy=True))
 
 
 def area_cache_misses(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -194,48 +194,48 @@ def refresh_area_cache(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def event_business_area_tags(spark: SparkSession, base_dir: str) -> DataFrame:
-    return areas.event_business_area_tags(inputs.events(spark, base_dir), inputs.area_cache(spark, base_dir))
+    return areas.event_business_area_tags(inputs.events(spark, base_dir, heavy=True), inputs.area_cache(spark, base_dir))
 
 
 def business_area_tags(spark: SparkSession, base_dir: str) -> DataFrame:
-    return areas.business_area_tags(inputs.events(spark, base_dir), refresh_area_cache(spark, base_dir))
+    return areas.business_area_tags(inputs.events(spark, base_dir, heavy=True), refresh_area_cache(spark, base_dir))
 
 
 # ---------------------------------------------------------------- event tagging
 
 
 def event_primary_ids(spark: SparkSession, base_dir: str) -> DataFrame:
-    return tagging.event_primary_ids(inputs.events(spark, base_dir))
+    return tagging.event_primary_ids(inputs.events(spark, base_dir, heavy=True))
 
 
 def event_id_lists(spark: SparkSession, base_dir: str) -> DataFrame:
-    return tagging.event_id_lists(inputs.events(spark, base_dir))
+    return tagging.event_id_lists(inputs.events(spark, base_dir, heavy=True))
 
 
 def event_keyword_tags(spark: SparkSession, base_dir: str) -> DataFrame:
-    return tagging.event_keyword_tags(inputs.events(spark, base_dir), inputs.stopwords(spark, base_dir))
+    return tagging.event_keyword_tags(inputs.events(spark, base_dir, heavy=True), inputs.stopwords(spark, base_dir))
 
 
 def event_device_tags(spark: SparkSession, base_dir: str) -> DataFrame:
-    return tagging.event_device_tags(inputs.events(spark, base_dir))
+    return tagging.event_device_tags(inputs.events(spark, base_dir, heavy=True))
 
 
 def event_device_tags_compact(spark: SparkSession, base_dir: str) -> DataFrame:
-    return tagging.event_device_tags_compact(inputs.events(spark, base_dir))
+    return tagging.event_device_tags_compact(inputs.events(spark, base_dir, heavy=True))
 
 
 def event_tags(spark: SparkSession, base_dir: str) -> DataFrame:
     return tagging.event_tags(
-        inputs.events(spark, base_dir), inputs.dictionary(spark, base_dir), inputs.stopwords(spark, base_dir)
+        inputs.events(spark, base_dir, heavy=True), inputs.dictionary(spark, base_dir), inputs.stopwords(spark, base_dir)
     )
 
 
 def event_app_tags_from_store(spark: SparkSession, base_dir: str) -> DataFrame:
-    return tagging.event_app_tags(inputs.events(spark, base_dir), inputs.app_names(spark, base_dir))
+    return tagging.event_app_tags(inputs.events(spark, base_dir, heavy=True), inputs.app_names(spark, base_dir))
 
 
 def _keyword_tagged(spark: SparkSession, base_dir: str) -> DataFrame:
-    ev = tagging.identified(inputs.events(spark, base_dir).select("provincename", "keywords", *_id_cols()))
+    ev = tagging.identified(inputs.events(spark, base_dir, heavy=True).select("provincename", "keywords", *_id_cols()))
     return tagging.with_keyword_tags(ev, inputs.stopwords(spark, base_dir))
 
 
@@ -262,13 +262,13 @@ def approx_top_keywords(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def profile_by_primary_id(spark: SparkSession, base_dir: str) -> DataFrame:
     return profiles.profile_by_primary_id(
-        inputs.events(spark, base_dir), inputs.dictionary(spark, base_dir), inputs.stopwords(spark, base_dir)
+        inputs.events(spark, base_dir, heavy=True), inputs.dictionary(spark, base_dir), inputs.stopwords(spark, base_dir)
     )
 
 
 def approx_tag_reach(spark: SparkSession, base_dir: str) -> DataFrame:
     tagged = profiles.primary_id_tags(
-        inputs.events(spark, base_dir), inputs.dictionary(spark, base_dir), inputs.stopwords(spark, base_dir)
+        inputs.events(spark, base_dir, heavy=True), inputs.dictionary(spark, base_dir), inputs.stopwords(spark, base_dir)
     )
     return profiles.approx_tag_reach(tagged)
 
@@ -281,7 +281,7 @@ def _id_list_tags(spark: SparkSession, base_dir: str) -> DataFrame:
 
     ensure_checkpoint_dir(spark)
     return profiles.id_list_tags(
-        inputs.events(spark, base_dir),
+        inputs.events(spark, base_dir, heavy=True),
         inputs.dictionary(spark, base_dir),
         inputs.stopwords(spark, base_dir),
         refresh_area_cache(spark, base_dir).checkpoint(),
@@ -293,11 +293,11 @@ def profile_by_id_list(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def identity_edges(spark: SparkSession, base_dir: str) -> DataFrame:
-    return identity.identity_edges(inputs.events(spark, base_dir))
+    return identity.identity_edges(inputs.events(spark, base_dir, heavy=True))
 
 
 def identity_components(spark: SparkSession, base_dir: str) -> DataFrame:
-    return identity.identity_components(spark, inputs.events(spark, base_dir))
+    return identity.identity_components(spark, inputs.events(spark, base_dir, heavy=True))
 
 
 def component_members(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -305,12 +305,12 @@ def component_members(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def largest_components(spark: SparkSession, base_dir: str) -> DataFrame:
-    ev = inputs.events(spark, base_dir)
+    ev = inputs.events(spark, base_dir, heavy=True)
     return identity.largest_components(ev, identity.identity_components(spark, ev))
 
 
 def hub_identifiers(spark: SparkSession, base_dir: str) -> DataFrame:
-    return identity.hub_identifiers(inputs.events(spark, base_dir))
+    return identity.hub_identifiers(inputs.events(spark, base_dir, heavy=True))
 
 
 def unified_profiles(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -403,7 +403,7 @@ def incremental_identity_merge(spark: SparkSession, base_dir: str) -> DataFrame:
     from adlens.session import ensure_checkpoint_dir
 
     ensure_checkpoint_dir(spark)
-    ev = inputs.events(spark, base_dir)
+    ev = inputs.events(spark, base_dir, heavy=True)
     day = F.when(
         F.col("requestdate").rlike(reports.HOUR_PATTERN), F.substring("requestdate", 1, 10)
     )
