@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adlens.operators.identity import connected_components
+from adlens.operators.profiles import identity_vertices
 
 
 def merge_increment(spark: SparkSession, labels: DataFrame, merged: DataFrame, new_tagged: DataFrame
@@ -40,16 +41,7 @@ def merge_increment(spark: SparkSession, labels: DataFrame, merged: DataFrame, n
     old = merged.join(relabel, "component", "left").select(
         F.coalesce("new_component", "component").alias("component"), "tag", "weight"
     )
-    weighted = new_tagged.select(
-        F.col("ids").getItem(0).alias("id"),
-        F.explode(
-            F.concat(
-                F.transform("tags", lambda t: F.struct(t.alias("tag"), F.lit(1).cast("long").alias("w"))),
-                F.transform("ids", lambda t: F.struct(t.alias("tag"), F.lit(0).cast("long").alias("w"))),
-            )
-        ).alias("tw"),
-    )
-    per_first = weighted.groupBy("id", F.col("tw.tag").alias("tag")).agg(F.sum("tw.w").alias("weight"))
+    per_first = identity_vertices(new_tagged).withColumnRenamed("w", "weight")
     added = per_first.join(local.select("id", "component"), "id").select("component", "tag", "weight")
     profiles = old.unionByName(added).groupBy("component", "tag").agg(F.sum("weight").cast("long").alias("weight"))
     return new_labels, profiles

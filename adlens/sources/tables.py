@@ -18,3 +18,10 @@ def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
 
 def read_ad_events(spark: SparkSession, base_dir: str) -> DataFrame:
     return read_table(spark, base_dir, "ad_events")
+
+
+def register_view(spark: SparkSession, path: str, name: str = "ad_events") -> DataFrame:
+    """Read a Parquet table and expose it to SQL under ``name``."""
+    df = spark.read.parquet(path)
+    df.createOrReplaceTempView(name)
+    return df
