@@ -86,6 +86,11 @@ def channel_funnel(spark: SparkSession, base_dir: str) -> DataFrame:
     return reports.funnel(inputs.events(spark, base_dir), ["adplatformproviderid"], "flat")
 
 
+def channel_media_funnel(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Flat funnel per (channel, raw app name): how each ad platform performs for each app."""
+    return reports.funnel(inputs.events(spark, base_dir), ["adplatformproviderid", "appname"], "flat")
+
+
 def device_funnel(spark: SparkSession, base_dir: str) -> DataFrame:
     return reports.device_funnel(inputs.events(spark, base_dir))
 

@@ -75,6 +75,7 @@ LOCATION_FUNNEL_FLAT_SQL = _funnel("provincename, cityname", "flat")
 CARRIER_FUNNEL_SQL = _funnel("ispname")
 NETWORK_FUNNEL_SQL = _funnel("networkmannername")
 CHANNEL_FUNNEL_SQL = _funnel("adplatformproviderid")
+CHANNEL_MEDIA_FUNNEL_SQL = _funnel("adplatformproviderid, appname")
 DEVICE_FUNNEL_SQL = (
     "SELECT devicetype, CASE devicetype WHEN 1 THEN '手机' WHEN 2 THEN '平板' ELSE '其他' END AS device_label, "
     f"{_measures('flat')} FROM ad_events GROUP BY devicetype"
