@@ -15,7 +15,7 @@ from adlens.functions.ids import id_list, is_identified, primary_id
 
 # Largest stop-word list kept as a literal inside the keyword filter; beyond
 # it the filter becomes an anti join on exploded keywords.
-MAX_LITERAL_STOPWORDS = 5000
+MAX_LITERAL_STOPWORDS = 256
 
 
 def identified(df: DataFrame) -> DataFrame:
