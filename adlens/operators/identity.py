@@ -82,6 +82,23 @@ def _is_star_forest(e: DataFrame) -> bool:
     return bad.limit(1).count() == 0
 
 
+def star_forest(edges: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFrame:
+    """(hi, lo) linking every vertex of ``edges(a, b)`` to the smallest vertex of its component.
+
+    ``a`` and ``b`` are longs; the smallest vertices themselves have no row.
+    """
+    ensure_checkpoint_dir(edges.sparkSession)
+    e = _orient(edges).distinct().checkpoint()
+    for _ in range(max_rounds):
+        if _is_star_forest(e):
+            return e
+        # Duplicate edges from large-star do not change small-star's minima,
+        # and the distinct after small-star removes them.
+        e = _orient(_large_star(e))
+        e = _orient(_small_star(e)).distinct().checkpoint()
+    raise RuntimeError(f"connected components did not converge in {max_rounds} rounds")
+
+
 def connected_components(spark: SparkSession, edges: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFrame:
     """(id, component) for every vertex of the string edge list ``edges(src, dst)``."""
     ensure_checkpoint_dir(spark)
@@ -89,16 +106,7 @@ def connected_components(spark: SparkSession, edges: DataFrame, max_rounds: int
     ids = _dense_ids(vertices)
     src = ids.select(F.col("id").alias("src"), F.col("vid").alias("a"))
     dst = ids.select(F.col("id").alias("dst"), F.col("vid").alias("b"))
-    e = _orient(edges.join(src, "src").join(dst, "dst")).distinct().checkpoint()
-    for _ in range(max_rounds):
-        if _is_star_forest(e):
-            break
-        # Duplicate edges from large-star do not change small-star's minima,
-        # and the distinct after small-star removes them.
-        e = _orient(_large_star(e))
-        e = _orient(_small_star(e)).distinct().checkpoint()
-    else:
-        raise RuntimeError(f"connected components did not converge in {max_rounds} rounds")
+    e = star_forest(edges.join(src, "src").join(dst, "dst"), max_rounds)
     labels = ids.join(e.select(F.col("hi").alias("vid"), F.col("lo").alias("cid")), "vid", "left").select(
         "id", F.coalesce(F.col("cid"), F.col("vid")).alias("cid")
     )
