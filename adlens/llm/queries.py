@@ -7,18 +7,28 @@ environment variable ``TOKENIZER_DIR`` names.
 from __future__ import annotations
 
 import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adlens.llm.decontamination import find_leaks
+from adlens.llm.html_text import extract_main_text
 from adlens.llm.jaccard_join import similar_texts
 from adlens.llm.packing import pack_texts
 from adlens.llm.quality_votes import judge_quality
+from adlens.llm.resampling import resample
 from adlens.llm.secret_scan import find_secrets
+from adlens.llm.sharding import shard_documents
+from adlens.llm.token_counts import count_tokens
+from adlens.llm.url_filter import judge_urls
+from adlens.session import ensure_checkpoint_dir
 from adlens.sources.tables import read_table
 
 BYTE_TOKENIZER = "byte_bpe_50k.json"
+WORD_TOKENIZER = "word_bpe_49k.json"
+#: Decided URLs: host and start of path.
+URL_RULES = {"org/": "allow", "example.org/es/": "block", "example.org/en/1": "block", "com/fr/": "allow", "com/de/": "block"}
 
 
 def tokenizer_path(name: str) -> str:
@@ -52,3 +62,33 @@ def packed_documents(spark: SparkSession, base_dir: str) -> DataFrame:
 def benchmark_leaks(spark: SparkSession, base_dir: str) -> DataFrame:
     """Benchmark items that documents hold."""
     return find_leaks(read_table(spark, base_dir, "documents"), read_table(spark, base_dir, "benchmark"))
+
+
+def target_like_documents(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Documents drawn for their likeness to those labelled as good and not toxic."""
+    return resample(read_table(spark, base_dir, "documents"), read_table(spark, base_dir, "labels"))
+
+
+def document_shards(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Sixteen shards of nearly equal bytes."""
+    shards = shard_documents(read_table(spark, base_dir, "documents"), 16)
+    return shards.select("doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot",
+                         F.lit(None).cast("int").alias("grown_shard"))
+
+
+def page_url_verdicts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Verdict on the URL of every page."""
+    return judge_urls(read_table(spark, base_dir, "pages"), URL_RULES, tokenizer_path(WORD_TOKENIZER))
+
+
+def page_main_texts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Main text of every page."""
+    pages = read_table(spark, base_dir, "pages").select("page_id", "url", extract_main_text(F.col("html")).alias("text"))
+    return pages.withColumn("n_chars", F.length("text").cast("long"))
+
+
+def document_token_counts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Tokens of every document, counted through a cache that starts empty in a new shared folder."""
+    cache = f"{ensure_checkpoint_dir(spark)}/token-counts-{uuid.uuid4()}"
+    counts = count_tokens(read_table(spark, base_dir, "documents"), tokenizer_path(WORD_TOKENIZER), cache)
+    return counts.withColumn("over_limit", F.col("n_tokens") > 2048)

@@ -42,33 +42,31 @@ def _word_hashes(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return starts, mix(np.add.reduceat(_CODES[data[inside]] * powers[place], first))
 
 
-def _block_sets(texts: list[bytes], k: int) -> Iterator[np.ndarray]:
-    ends = np.cumsum([len(t) + 1 for t in texts])
-    starts, words = _word_hashes(np.frombuffer(b" ".join(texts) + b" ", np.uint8))
-    last = np.searchsorted(starts, ends)
-    factors = mix(np.arange(1, k + 1, dtype=np.uint64)) | np.uint64(1)
-    full = np.zeros(max(0, len(words) - k + 1), np.uint64)
-    for j in range(k):
-        full += words[j : j + len(full)] * factors[j]
-    full = mix(full)
-    for a, b in zip([0, *last[:-1]], last):
-        if b - a >= k:
-            yield np.unique(full[a : b - k + 1])
-        elif b > a:
-            yield mix((words[a:b] * factors[: b - a]).sum(keepdims=True) + np.uint64(b - a))
-        else:
-            yield np.empty(0, np.uint64)
-
-
-def shingle_sets(texts: Sequence[str | None], k: int = 5) -> Iterator[np.ndarray]:
-    """One sorted array of distinct shingle hashes per text, in order."""
+def word_blocks(texts: Sequence[str | None]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Word hashes of successive texts, a few MB at a time, with each text's end among them."""
     block: list[bytes] = []
     size = 0
-    for text in texts:
+    for i, text in enumerate(texts):
         block.append((text or "").encode("utf-8", "replace"))
         size += len(block[-1])
-        if size >= BLOCK_BYTES:
-            yield from _block_sets(block, k)
+        if size >= BLOCK_BYTES or i == len(texts) - 1:
+            starts, words = _word_hashes(np.frombuffer(b" ".join(block) + b" ", np.uint8))
+            yield words, np.searchsorted(starts, np.cumsum([len(t) + 1 for t in block]))
             block, size = [], 0
-    if block:
-        yield from _block_sets(block, k)
+
+
+def shingle_sets(texts: Sequence[str | None], k: int = 5) -> Iterator[np.ndarray]:
+    """One sorted array of distinct shingle hashes per text, in order."""
+    factors = mix(np.arange(1, k + 1, dtype=np.uint64)) | np.uint64(1)
+    for words, last in word_blocks(texts):
+        full = np.zeros(max(0, len(words) - k + 1), np.uint64)
+        for j in range(k):
+            full += words[j : j + len(full)] * factors[j]
+        full = mix(full)
+        for a, b in zip([0, *last[:-1]], last):
+            if b - a >= k:
+                yield np.unique(full[a : b - k + 1])
+            elif b > a:
+                yield mix((words[a:b] * factors[: b - a]).sum(keepdims=True) + np.uint64(b - a))
+            else:
+                yield np.empty(0, np.uint64)
