@@ -169,7 +169,11 @@ def index_keys(tokens: np.ndarray, sets: np.ndarray, size: int, percent: int, ba
 
 
 def _index_rows(percent: int, bands: np.ndarray):
-    """(vertex, size, tokens, keys) of the sets that share enough tokens to have a partner."""
+    """The sets that share enough tokens to have a partner, with their index keys.
+
+    ``central`` is higher the more sets hold the set's tokens: the text that near copies stem
+    from has none of the tokens that only one copy has.
+    """
 
     def rows(group: pd.DataFrame) -> pd.DataFrame:
         vertex, token = _unpack(group, "vertex", np.int64), _unpack(group, "token", np.uint64)
@@ -182,8 +186,9 @@ def _index_rows(percent: int, bands: np.ndarray):
             n = int(size[a])
             if 100 * (b - a) >= percent * n:
                 keys = index_keys(token[a:b], sets[a:b], n, percent, bands)
-                out.append((int(vertex[a]), n, np.sort(token[a:b]).tobytes(), keys.view(np.int64)))
-        return pd.DataFrame(out, columns=["vertex", "size", "tokens", "keys"])
+                central = float(np.log2(sets[a:b]).sum() / n)
+                out.append((int(vertex[a]), n, central, np.sort(token[a:b]).tobytes(), keys.view(np.int64)))
+        return pd.DataFrame(out, columns=["vertex", "size", "central", "tokens", "keys"])
 
     return rows
 
@@ -209,26 +214,29 @@ def _labels(links: DataFrame) -> DataFrame:
 
 def _links(index: DataFrame, percent: int) -> DataFrame:
     """Verified links (a, b) that connect exactly the sets which all links would connect."""
-    keys = index.select("vertex", F.explode("keys").alias("key"))
+    # A pair has at most as many common tokens as either set shares with any other.
+    needed = f"{100 + percent} * least(shared, {{0}}.shared) >= {percent} * (size + {{0}}.size)"
+    shared = (F.octet_length("tokens") / 8).cast("long").alias("shared")
+    keys = index.select("vertex", "central", "size", shared, F.explode("keys").alias("key"))
+    keys = keys.withColumn("class", F.col("vertex"))
     links = None
-    for leader in (F.min, F.max, None):
-        if links is None:
-            members = keys.withColumn("class", F.col("vertex"))
-        else:
-            members = keys.join(_labels(links), "vertex", "left").withColumn("class", F.coalesce("class", "vertex"))
-        open_keys = members.groupBy("key").agg(
+    for leader in ("central", "vertex", None):
+        open_keys = keys.groupBy("key").agg(
             F.min("class").alias("low"), F.max("class").alias("high"),
-            (leader or F.min)(F.struct("vertex", "class")).alias("lead")).where("low < high")
-        members = members.join(open_keys, "key")
+            F.max_by(F.struct("vertex", "class", "size", "shared"), F.struct(leader or "vertex", "vertex")).alias("lead")).where("low < high")
+        # A key whose members are all in one class has nothing left to compare.
+        keys = keys.join(open_keys.select("key", "lead"), "key").checkpoint()
         if leader:
-            pairs = members.where(F.col("class") != F.col("lead.class")).select(
-                F.col("vertex").alias("a"), F.col("lead.vertex").alias("b"))
+            pairs = keys.where(F.expr("class != lead.class and " + needed.format("lead"))).select(F.col("vertex").alias("a"), F.col("lead.vertex").alias("b"))
         else:
-            members = members.select("key", "vertex", "class").checkpoint()
-            other = members.toDF("key", "b", "b_class")
-            pairs = members.join(other, "key").where("class < b_class").select(F.col("vertex").alias("a"), "b")
+            other = keys.select("key", F.struct("vertex", "class", "size", "shared").alias("other"))
+            pairs = (keys.join(other, "key").where("class < other.class and " + needed.format("other"))
+                     .select(F.col("vertex").alias("a"), F.col("other.vertex").alias("b")))
         found = _verified(pairs.distinct(), index, percent)
         links = (found if links is None else links.union(found)).checkpoint()
+        if leader:
+            keys = (keys.drop("class", "lead").join(_labels(links), "vertex", "left")
+                    .withColumn("class", F.coalesce("class", "vertex")))
     return links
 
 
@@ -254,12 +262,14 @@ def similar_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     heavy = np.array([r[0] for r in often], np.int64).view(np.uint64)
     buckets = 1 + entries // BUCKET_ENTRIES
     bands = size_bands(largest, percent)
+    # Kept by vertex, so that later joins move only the pairs.
+    partitions = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     packed = "bucket int, vertex binary, size binary, token binary"
     index = (texts.mapInPandas(_token_entries(k, buckets, heavy), packed)
              .groupBy("bucket").applyInPandas(_shared_tokens(buckets, heavy), packed + ", sets binary")
              .groupBy("bucket").applyInPandas(_index_rows(percent, bands),
-                                              "vertex long, size long, tokens binary, keys array<long>")
-             .checkpoint())
+                                              "vertex long, size long, central double, tokens binary, keys array<long>")
+             .repartition(partitions, "vertex").checkpoint())
     classes = _labels(_links(index, percent))
     named = (sets.where("vertex is not null").groupBy("vertex").agg(F.min("id").alias("id"))
              .join(classes, "vertex", "left").withColumn("class", F.coalesce("class", "vertex")).checkpoint())
