@@ -131,14 +131,16 @@ class ItemIndex:
         places = np.flatnonzero(self.rare[ids])
         if not len(places):
             return [0] if self.common_sum.max() >= threshold else []
-        terms = ids[places]
+        size, n = len(self.terms), len(self.items)
+        stretch = places // self.longest
+        # Each word counts once in a passage, however often it is there.
+        pairs = np.unique(np.concatenate([stretch + 1, stretch]) * size + np.tile(ids[places], 2))
+        terms = pairs % size
         held = self.first[terms + 1] - self.first[terms]
         entry = np.arange(held.sum()) + np.repeat(self.first[terms] - np.cumsum(held) + held, held)
-        n = len(self.items)
-        stretch = np.repeat(places // self.longest, held)
-        keys, where = np.unique(np.concatenate([stretch, stretch - 1]) * n + np.tile(self.item[entry], 2), return_inverse=True)
-        sums = np.bincount(where, np.tile(self.impact[entry], 2)) + self.common_sum[keys % n]
-        found = np.unique(np.maximum(0, keys[sums >= threshold - 1e-9] // n))
+        keys, where = np.unique(np.repeat(pairs // size, held) * n + self.item[entry], return_inverse=True)
+        sums = np.bincount(where, self.impact[entry]) + self.common_sum[keys % n]
+        found = np.unique(np.maximum(0, keys[sums >= threshold - 1e-9] // n - 1))
         if self.common_sum.max() >= threshold:  # common words alone may do
             found = np.arange(len(words) // self.longest + 1)
         return [int(p) * self.longest for p in found]
