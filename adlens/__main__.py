@@ -73,8 +73,9 @@ def main(argv: list[str] | None = None) -> None:
     elif args.cmd == "load-dictionary":
         jobs.load_app_dictionary(spark, args.dictionary, args.store, args.out)
     elif args.cmd == "unified":
-        jobs.unified_profiles(spark, args.log, args.dictionary, args.stopwords, args.cache, args.responses,
-                              args.work, args.out).show(50, truncate=False)
+        preview = jobs.unified_profiles(spark, args.log, args.dictionary, args.stopwords, args.cache, args.responses,
+                                        args.work, args.out)
+        preview.show(preview.count(), truncate=False)
     elif args.cmd == "query":
         from adlens.plans import queries
 

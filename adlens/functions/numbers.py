@@ -16,10 +16,11 @@ from pyspark.sql import functions as F
 FULL_WIDTH_DIGITS = "０１２３４５６７８９"
 ASCII_DIGITS = "0123456789"
 
-INT_PATTERN = r"^[+-]?[0-9]+$"
+# \z, unlike $, does not match before a final line break.
+INT_PATTERN = r"\A[+-]?[0-9]+\z"
 # After trimming characters <= U+0020, as Double.parseDouble does.
-DOUBLE_PATTERN = r"^[+-]?(NaN|Infinity|(([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?[fFdD]?))$"
-_EDGE_CONTROL = r"^[\x00-\x20]+|[\x00-\x20]+$"
+DOUBLE_PATTERN = r"\A[+-]?(NaN|Infinity|(([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?[fFdD]?))\z"
+_EDGE_CONTROL = r"\A[\x00-\x20]+|[\x00-\x20]+\z"
 
 
 def _int_text(c: Column) -> Column:
@@ -47,7 +48,7 @@ def is_valid_double(c: Column) -> Column:
 
 def parse_double(c: Column) -> Column:
     t = _double_text(c)
-    body = F.regexp_replace(t, r"[fFdD]$", "")
+    body = F.regexp_replace(t, r"[fFdD]\z", "")
     return F.when(t.rlike(DOUBLE_PATTERN), body.try_cast("double")).cast("double")
 
 

@@ -131,8 +131,7 @@ def keyword_length_ok(item: Column) -> Column:
 def keyword_tags(stopwords: list[str]) -> Column:
     """'K' + each keyword of 3 to 8 UTF-16 units that is not a stop word, in order.
 
-    ``stopwords`` is a bounded list held as a literal; repeats stay.
+    ``stopwords`` are literals, which the optimizer turns into a hash set; repeats stay.
     """
-    stop = F.array(*[F.lit(w) for w in stopwords]) if stopwords else F.array().cast("array<string>")
-    kept = F.filter(keyword_items(), lambda w: keyword_length_ok(w) & ~F.array_contains(stop, w))
+    kept = F.filter(keyword_items(), lambda w: keyword_length_ok(w) & ~w.isin(stopwords))
     return F.transform(kept, lambda w: F.concat(F.lit("K"), w))

@@ -36,9 +36,21 @@ def event_geo_cells(df: DataFrame) -> DataFrame:
     return with_geo_cell(df).select("sessionid", "requestmode", "long_value", "lat_value", "in_bounds", "geohash")
 
 
+def read_cache(cache: DataFrame) -> DataFrame:
+    """(geohash, areas list, answered) of a cache whose ``areas`` are comma-joined text or a list.
+
+    The first form is what a cache is delivered in, the second what ``refresh_area_cache`` writes.
+    """
+    if cache.schema["areas"].dataType.typeName() == "array":
+        names, answered = F.coalesce("areas", F.array().cast("array<string>")), F.coalesce(F.size("areas") > 0, F.lit(False))
+    else:
+        names, answered = split_areas(F.col("areas")), not_blank("areas")
+    return cache.select("geohash", names.alias("areas"), answered.alias("answered"))
+
+
 def usable_cache(cache: DataFrame) -> DataFrame:
     """Cache rows with an answer: (geohash, areas array)."""
-    return cache.where(not_blank("areas")).select("geohash", split_areas(F.col("areas")).alias("areas"))
+    return read_cache(cache).where("answered").select("geohash", "areas")
 
 
 def cell_answers(geocode_areas: DataFrame) -> DataFrame:
@@ -64,20 +76,20 @@ def event_cell_counts(events: DataFrame) -> DataFrame:
 def _cells_and_cache(events: DataFrame, cache: DataFrame) -> DataFrame:
     """Full outer join of the cache with the in-bounds event cells.
 
-    Columns: geohash, _raw (cached text or NULL), _cached, events (0 when none) and
+    Columns: geohash, _areas (cached names or NULL), _cached, events (0 when none) and
     _miss (events occur but the cache has no usable answer). Both sides are
     keyed by geohash, so the aggregate's partitioning feeds the join.
     """
     cells = event_cell_counts(events)
-    both = cache.select("geohash", F.col("areas").alias("_raw"), F.lit(True).alias("_cached")).join(
+    both = read_cache(cache).select("geohash", F.col("areas").alias("_areas"), "answered", F.lit(True).alias("_cached")).join(
         cells, "geohash", "full_outer"
     )
     return both.select(
         "geohash",
-        "_raw",
+        "_areas",
         F.coalesce(F.col("_cached"), F.lit(False)).alias("_cached"),
         F.coalesce(F.col("events"), F.lit(0)).cast("long").alias("events"),
-        (F.col("events").isNotNull() & ~not_blank("_raw")).alias("_miss"),
+        (F.col("events").isNotNull() & ~F.coalesce(F.col("answered"), F.lit(False))).alias("_miss"),
     )
 
 
@@ -101,7 +113,7 @@ def refresh_area_cache(events: DataFrame, cache: DataFrame, geocode_areas: DataF
     return rows.join(ans, "geohash", "left").select(
         "geohash",
         F.when(F.col("_miss"), F.coalesce(F.col("answer"), F.array().cast("array<string>")))
-        .otherwise(split_areas(F.col("_raw")))
+        .otherwise(F.col("_areas"))
         .alias("areas"),
         F.col("_miss").alias("refreshed"),
     )
@@ -150,7 +162,7 @@ def business_area_funnel(events: DataFrame, cache: DataFrame) -> DataFrame:
     from adlens.functions.funnel import final_aggs, partial_aggs
 
     per_cell = with_geo_cell(events).groupBy("geohash").agg(*partial_aggs("flat"))
-    areas = cache.select("geohash", F.array_distinct(split_areas(F.col("areas"))).alias("areas"))
+    areas = usable_cache(cache).select("geohash", F.array_distinct("areas").alias("areas"))
     return (
         per_cell.join(areas, "geohash", "left")
         .select("*", F.explode_outer("areas").alias("area"))

@@ -114,7 +114,7 @@ def funnel_totals(df: DataFrame) -> DataFrame:
     return flat.unionByName(nested)
 
 
-HOUR_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
+HOUR_PATTERN = r"\A[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"
 
 
 def event_hour(c: Column) -> Column:

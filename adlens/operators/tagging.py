@@ -13,9 +13,8 @@ from pyspark.sql import functions as F
 from adlens.functions import tags as tg
 from adlens.functions.ids import id_list, is_identified, primary_id
 
-# Largest stop-word list kept as a literal inside the keyword filter; beyond
-# it the filter becomes an anti join on exploded keywords.
-MAX_LITERAL_STOPWORDS = 256
+# A stop-word list is a small configuration file; more words than this are taken for a mistake.
+MAX_STOPWORDS = 100_000
 
 
 def identified(df: DataFrame) -> DataFrame:
@@ -45,47 +44,17 @@ def event_device_tags_compact(df: DataFrame) -> DataFrame:
     return identified(df).select("sessionid", "requestmode", tg.device_tags_compact().alias("device_tags"))
 
 
-def bounded_stopwords(stopwords: DataFrame, limit: int = MAX_LITERAL_STOPWORDS) -> list[str] | None:
-    """The stop words as a Python list when there are at most ``limit``, else None.
-
-    Only ``limit + 1`` rows are ever fetched, so the check is cheap and the
-    driver never receives an unbounded set.
-    """
-    rows = stopwords.select("word").limit(limit + 1).collect()
-    if len(rows) > limit:
-        return None
-    return sorted({r["word"] for r in rows})
+def stopword_list(stopwords: DataFrame) -> list[str]:
+    """The distinct stop words, sorted; an error beyond ``MAX_STOPWORDS``."""
+    rows = stopwords.select("word").distinct().limit(MAX_STOPWORDS + 1).collect()
+    if len(rows) > MAX_STOPWORDS:
+        raise ValueError(f"more than {MAX_STOPWORDS} stop words")
+    return sorted(r["word"] for r in rows if r["word"] is not None)
 
 
 def with_keyword_tags(df: DataFrame, stopwords: DataFrame, name: str = "keyword_tags") -> DataFrame:
-    """Add the ordered keyword-tag list of each row.
-
-    With a bounded stop-word list the filter is one higher-order expression
-    per row. Otherwise the items are exploded with their positions, stop words
-    removed by an anti join, and the lists rebuilt per row.
-    """
-    words = bounded_stopwords(stopwords)
-    if words is not None:
-        return df.withColumn(name, tg.keyword_tags(words))
-    rowed = df.withColumn("_row", F.monotonically_increasing_id())
-    items = (
-        rowed.select("_row", F.posexplode(tg.keyword_items()).alias("_pos", "word"))
-        .where(tg.keyword_length_ok(F.col("word")))
-        .join(stopwords.select("word").distinct(), "word", "left_anti")
-        .groupBy("_row")
-        .agg(F.sort_array(F.collect_list(F.struct("_pos", "word"))).alias("_items"))
-    )
-    return (
-        rowed.join(items, "_row", "left")
-        .withColumn(
-            name,
-            F.transform(
-                F.coalesce(F.col("_items"), F.array().cast("array<struct<_pos:int,word:string>>")),
-                lambda s: F.concat(F.lit("K"), s["word"]),
-            ),
-        )
-        .drop("_row", "_items")
-    )
+    """Add the ordered keyword-tag list of each row, by one expression whatever the number of stop words."""
+    return df.withColumn(name, tg.keyword_tags(stopword_list(stopwords)))
 
 
 def event_keyword_tags(df: DataFrame, stopwords: DataFrame) -> DataFrame:

@@ -107,8 +107,8 @@ def media_funnel(spark: SparkSession, base_dir: str) -> DataFrame:
     return reports.media_funnel(inputs.events(spark, base_dir), inputs.media_dictionary(spark, base_dir))
 
 
-def media_funnel_flat(spark: SparkSession, base_dir: str) -> DataFrame:
-    return reports.media_funnel_flat(inputs.events(spark, base_dir))
+def media_funnel_flat(spark: SparkSession, base_dir: str, named_apps: tuple[str, ...] = reports.DEFAULT_NAMED_APPS) -> DataFrame:
+    return reports.media_funnel_flat(inputs.events(spark, base_dir), named_apps)
 
 
 def funnel_totals(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -15,11 +15,17 @@ DEFAULT_CONF = {
 }
 
 
-def build_session(master: str = "local[*]", app_name: str = "adlens", shuffle_partitions: int = 8,
+def build_session(master: str | None = None, app_name: str = "adlens", shuffle_partitions: int | None = None,
                   extra: dict | None = None) -> SparkSession:
-    """A session with adaptive execution on; used by the command-line jobs and tests."""
-    b = SparkSession.builder.master(master).appName(app_name)
-    for k, v in {**DEFAULT_CONF, "spark.sql.shuffle.partitions": str(shuffle_partitions), **(extra or {})}.items():
+    """A session with adaptive execution on.
+
+    Master and shuffle partitions stay as the cluster sets them unless given.
+    """
+    b = SparkSession.builder.appName(app_name)
+    if master:
+        b = b.master(master)
+    partitions = {"spark.sql.shuffle.partitions": str(shuffle_partitions)} if shuffle_partitions else {}
+    for k, v in {**DEFAULT_CONF, **partitions, **(extra or {})}.items():
         b = b.config(k, v)
     spark = b.getOrCreate()
     spark.sparkContext.setLogLevel("ERROR")

@@ -34,9 +34,20 @@ def _non_empty_object(v: Column, path: str) -> Column:
 
 
 def _status_ok(doc: Column) -> Column:
+    """True for a number, or numeric text, whose whole part is not 0; ``true`` is no number."""
     s = _get(doc, "$.status", "double")
-    ok = s.isNotNull() & ~F.isnan(s) & (F.abs(s) < F.lit(float("inf")))
-    return F.coalesce(ok & (F.when(ok, s).cast("long") != 0), F.lit(False))
+    boolean = F.schema_of_variant(_get(doc, "$.status", "variant")) == "BOOLEAN"
+    finite = ~F.isnan(s) & (F.abs(s) < F.lit(float("inf")))
+    return F.coalesce(~boolean & finite & (F.abs(s) >= 1), F.lit(False))
+
+
+def _whole_document(body: Column) -> Column:
+    """The body as a variant when it is exactly one JSON value, else NULL.
+
+    The parser stops after the first value; as the only item of an array it must be all there is.
+    """
+    items = _get(F.try_parse_json(F.concat(F.lit("["), body, F.lit("]"))), "$", "array<variant>")
+    return F.when(F.size(items) == 1, F.get(items, F.lit(0)))
 
 
 def parse_responses(responses: DataFrame, body_col: str = "body") -> DataFrame:
@@ -48,7 +59,9 @@ def parse_responses(responses: DataFrame, body_col: str = "body") -> DataFrame:
     ``regeocode.addressComponent.businessAreas``; it is empty unless the
     status is a non-zero number and both enclosing objects have keys.
     """
-    doc = F.try_parse_json(F.col(body_col))
+    # An object that repeats a key is still complete; the last value counts.
+    responses.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    doc = _whole_document(F.col(body_col))
     is_obj = _is_object(F.col("_doc"))
     status_ok = _status_ok(F.col("_doc"))
     regeo_ok = _non_empty_object(F.col("_doc"), "$.regeocode")

@@ -165,7 +165,7 @@ def hourly_funnel_stream(spark: SparkSession, source: str, checkpoint: str, out_
     """
     log = typed_log_stream(spark, source, max_files_per_trigger)
     timed = log.withColumn(
-        "event_time", F.to_timestamp(F.concat(event_hour(F.col("requestdate")), F.lit(":00:00")), "yyyy-MM-dd HH:mm:ss")
+        "event_time", F.try_to_timestamp(F.concat(event_hour(F.col("requestdate")), F.lit(":00:00")), F.lit("yyyy-MM-dd HH:mm:ss"))
     ).where(F.col("event_time").isNotNull())
     agg = (
         timed.withWatermark("event_time", lateness)

@@ -156,7 +156,7 @@ def test_business_area_tags_and_funnel(spark):
     tags = [(r["sessionid"], r["area"]) for r in areas.event_business_area_tags(ev, cache).collect()]
     assert tags == [("a", "X"), ("a", "Y"), ("a", "X")]
     funnel = {r["area"]: r["raw_requests"] for r in areas.business_area_funnel(ev, cache).collect()}
-    assert funnel == {"X": 1, "Y": 1, None: 1, " ": 1}
+    assert funnel == {"X": 1, "Y": 1, None: 2}
 
 
 def test_refresh_picks_smallest_point_and_is_stable(spark):
