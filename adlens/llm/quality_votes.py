@@ -181,12 +181,12 @@ def judge_quality(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     return _judged(measured, fit_votes(measured.select(_votes().alias("votes"))))
 
 
-def keep_good_texts(docs: DataFrame, text_col: str = "text") -> DataFrame:
-    """The rows of ``docs`` that ``judge_quality`` keeps, with all their columns.
+def keep_good_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """The rows of ``docs`` without those whose id ``judge_quality`` rejects, with all their columns.
 
-    The texts are measured twice, once to fit and once to filter, so that they need not be
-    shuffled or stored in between.
+    Rows that share an id go together; rows without an id cannot be named and stay.
     """
-    measured = docs.select(F.struct("*").alias("row"), measures(F.col(text_col)).alias("m"))
-    model = fit_votes(measured.select(*(f"m.{c}" for c in MEASURES)).select(_votes().alias("votes")))
-    return _judged(measured.select("row", *(f"m.{c}" for c in MEASURES)), model).where("kept").select("row.*")
+    # Stored before the filter: the optimizer takes minutes to reason about a filter on the posterior.
+    judged = judge_quality(docs, id_col, text_col).select(id_col, "kept").checkpoint()
+    rejected = judged.where("not kept").select(id_col).distinct()
+    return docs.join(rejected, id_col, "left_anti")
