@@ -17,7 +17,8 @@ How the work is spread:
 * Only texts that share enough tokens with others survive to the index.
 * Equal sets are one vertex. Each index key first links its members to one leader
   (a star, not all pairs); when that joins them into one class, nothing is left
-  to compare. Only members of different classes are then compared in full.
+  to compare. Members of different classes are then compared with each other, and in
+  full only where the parities of their token hashes leave room for a link.
 """
 
 from __future__ import annotations
@@ -40,6 +41,8 @@ RARE_SETS = 16
 HEAVY_SHARE = 0.01
 #: (text, token) entries per bucket: about 60 MB in one task.
 BUCKET_ENTRIES = 3_000_000
+#: 64-bit words of token parities per set.
+PARITY_WORDS = 8
 
 
 def _vertex(tokens: np.ndarray) -> int:
@@ -168,6 +171,15 @@ def index_keys(tokens: np.ndarray, sets: np.ndarray, size: int, percent: int, ba
     return np.unique(np.concatenate(keys))
 
 
+def token_parities(tokens: np.ndarray) -> np.ndarray:
+    """Whether an odd number of the tokens falls into each of the hash classes, as bits of 64-bit words.
+
+    Two sets differ in at least as many tokens as their parities differ in bits.
+    """
+    odd = np.bincount((mix(tokens) % np.uint64(64 * PARITY_WORDS)).astype(np.int64), minlength=64 * PARITY_WORDS) % 2
+    return np.packbits(odd.astype(np.uint8)).view(np.int64)
+
+
 def _index_rows(percent: int, bands: np.ndarray):
     """The sets that share enough tokens to have a partner, with their index keys.
 
@@ -187,14 +199,15 @@ def _index_rows(percent: int, bands: np.ndarray):
             if 100 * (b - a) >= percent * n:
                 keys = index_keys(token[a:b], sets[a:b], n, percent, bands)
                 central = float(np.log2(sets[a:b]).sum() / n)
-                out.append((int(vertex[a]), n, central, np.sort(token[a:b]).tobytes(), keys.view(np.int64)))
-        return pd.DataFrame(out, columns=["vertex", "size", "central", "tokens", "keys"])
+                out.append((int(vertex[a]), n, central, np.sort(token[a:b]).tobytes(),
+                            token_parities(token[a:b]), keys.view(np.int64)))
+        return pd.DataFrame(out, columns=["vertex", "size", "central", "tokens", "parities", "keys"])
 
     return rows
 
 
 def _verified(pairs: DataFrame, index: DataFrame, percent: int) -> DataFrame:
-    """The pairs (a, b) whose sets reach the threshold; an exact comparison of the full sets."""
+    """The distinct pairs (a, b) whose sets reach the threshold; an exact comparison of the full sets."""
 
     @F.pandas_udf("boolean")
     def linked(x: pd.Series, y: pd.Series, m: pd.Series, n: pd.Series) -> pd.Series:
@@ -204,7 +217,7 @@ def _verified(pairs: DataFrame, index: DataFrame, percent: int) -> DataFrame:
 
     sets = index.select("vertex", "size", "tokens")
     left, right = (sets.toDF(side, f"{side}_size", f"{side}_tokens") for side in "ab")
-    return (pairs.join(left, "a").join(right, "b")
+    return (pairs.distinct().join(left, "a").join(right, "b")
             .where(linked("a_tokens", "b_tokens", "a_size", "b_size")).select("a", "b"))
 
 
@@ -212,32 +225,37 @@ def _labels(links: DataFrame) -> DataFrame:
     return star_forest(links).select(F.col("hi").alias("vertex"), F.col("lo").alias("class"))
 
 
+def _open_keys(keys: DataFrame, leader: str) -> DataFrame:
+    """The keys' members with their key's leader; a key whose members are all in one class has nothing left to compare."""
+    leads = keys.groupBy("key").agg(
+        F.min("class").alias("low"), F.max("class").alias("high"),
+        F.max_by(F.struct("vertex", "class", "size", "shared"), F.struct(leader, "vertex")).alias("lead"))
+    return keys.join(leads.where("low < high").select("key", "lead"), "key")
+
+
 def _links(index: DataFrame, percent: int) -> DataFrame:
     """Verified links (a, b) that connect exactly the sets which all links would connect."""
-    # A pair has at most as many common tokens as either set shares with any other.
-    needed = f"{100 + percent} * least(shared, {{0}}.shared) >= {percent} * (size + {{0}}.size)"
+    reach = f"{100 + percent} * ({{}}) >= {percent} * (size + {{}}.size)"
     shared = (F.octet_length("tokens") / 8).cast("long").alias("shared")
     keys = index.select("vertex", "central", "size", shared, F.explode("keys").alias("key"))
     keys = keys.withColumn("class", F.col("vertex"))
     links = None
-    for leader in ("central", "vertex", None):
-        open_keys = keys.groupBy("key").agg(
-            F.min("class").alias("low"), F.max("class").alias("high"),
-            F.max_by(F.struct("vertex", "class", "size", "shared"), F.struct(leader or "vertex", "vertex")).alias("lead")).where("low < high")
-        # A key whose members are all in one class has nothing left to compare.
-        keys = keys.join(open_keys.select("key", "lead"), "key").checkpoint()
-        if leader:
-            pairs = keys.where(F.expr("class != lead.class and " + needed.format("lead"))).select(F.col("vertex").alias("a"), F.col("lead.vertex").alias("b"))
-        else:
-            other = keys.select("key", F.struct("vertex", "class", "size", "shared").alias("other"))
-            pairs = (keys.join(other, "key").where("class < other.class and " + needed.format("other"))
-                     .select(F.col("vertex").alias("a"), F.col("other.vertex").alias("b")))
-        found = _verified(pairs.distinct(), index, percent)
+    for leader in ("central", "vertex"):
+        keys = _open_keys(keys, leader).checkpoint()
+        # A pair has at most as many common tokens as either set shares with any other.
+        pairs = keys.where("class != lead.class and " + reach.format("least(shared, lead.shared)", "lead"))
+        found = _verified(pairs.select(F.col("vertex").alias("a"), F.col("lead.vertex").alias("b")), index, percent)
         links = (found if links is None else links.union(found)).checkpoint()
-        if leader:
-            keys = (keys.drop("class", "lead").join(_labels(links), "vertex", "left")
-                    .withColumn("class", F.coalesce("class", "vertex")))
-    return links
+        keys = (keys.drop("class", "lead").join(_labels(links), "vertex", "left")
+                .withColumn("class", F.coalesce("class", "vertex")))
+    keys = _open_keys(keys, "vertex").drop("lead").join(index.select("vertex", "parities"), "vertex").checkpoint()
+    other = keys.select("key", F.struct("vertex", "class", "size", "shared", "parities").alias("other"))
+    # Each parity that differs stands for at least one token that only one of the two sets has.
+    apart = " + ".join(f"bit_count(parities[{i}] ^ other.parities[{i}])" for i in range(PARITY_WORDS))
+    most = f"(shared + other.shared - greatest(abs(shared - other.shared), {apart})) / 2"
+    pairs = keys.join(other, "key").where("class < other.class and " + reach.format(most, "other"))
+    found = _verified(pairs.select(F.col("vertex").alias("a"), F.col("other.vertex").alias("b")), index, percent)
+    return links.union(found).checkpoint()
 
 
 def similar_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
@@ -268,7 +286,8 @@ def similar_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     index = (texts.mapInPandas(_token_entries(k, buckets, heavy), packed)
              .groupBy("bucket").applyInPandas(_shared_tokens(buckets, heavy), packed + ", sets binary")
              .groupBy("bucket").applyInPandas(_index_rows(percent, bands),
-                                              "vertex long, size long, central double, tokens binary, keys array<long>")
+                                              "vertex long, size long, central double, tokens binary, "
+                                              "parities array<long>, keys array<long>")
              .repartition(partitions, "vertex").checkpoint())
     classes = _labels(_links(index, percent))
     named = (sets.where("vertex is not null").groupBy("vertex").agg(F.min("id").alias("id"))
