@@ -16,10 +16,30 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from adlens.operators.identity import connected_components
+from adlens.operators.identity import connected_components, identity_edges
 from adlens.operators.profiles import identity_vertices
 
 
+def touched_components(spark: SparkSession, labels: DataFrame, star: DataFrame) -> DataFrame:
+    """(id, component) of the identifiers in ``star(src, dst)`` and of the stored labels they reach."""
+    touched = star.select(F.col("dst").alias("id")).distinct()
+    known = touched.join(labels, "id").select(F.col("id").alias("src"), F.col("component").alias("dst"))
+    return connected_components(spark, star.unionByName(known))
+
+
+def label_changes(spark: SparkSession, labels: DataFrame, new_events: DataFrame) -> DataFrame:
+    """Stored components that ``new_events`` merge with other stored ones, to audit merges.
+
+    Returns (component, new_component, members, merged): the stored label, the label after the
+    merge, the identifiers of the stored component and the stored components now under the new label.
+    """
+    local = touched_components(spark, labels, identity_edges(new_events))
+    relabel = local.select(F.col("id").alias("component"), F.col("component").alias("new_component"))
+    moved = labels.groupBy("component").agg(F.count(F.lit(1)).alias("members")).join(relabel, "component").checkpoint()
+    merged = moved.groupBy("new_component").agg(F.count(F.lit(1)).alias("merged")).where("merged > 1")
+    return moved.join(merged, "new_component").select("component", "new_component", "members", "merged")
+
+
 def merge_increment(spark: SparkSession, labels: DataFrame, merged: DataFrame, new_tagged: DataFrame
                     ) -> tuple[DataFrame, DataFrame]:
     """Return (labels, profiles) updated with ``new_tagged``.
@@ -28,9 +48,7 @@ def merge_increment(spark: SparkSession, labels: DataFrame, merged: DataFrame, n
     ``new_tagged`` is (ids, tags) per new identified event.
     """
     star = new_tagged.select(F.col("ids").getItem(0).alias("src"), F.explode("ids").alias("dst")).distinct()
-    touched = star.select(F.col("dst").alias("id")).distinct()
-    known = touched.join(labels, "id").select(F.col("id").alias("src"), F.col("component").alias("dst"))
-    local = connected_components(spark, star.unionByName(known))
+    local = touched_components(spark, labels, star)
     relabel = local.select(F.col("id").alias("component"), F.col("component").alias("new_component"))
     moved = labels.join(relabel, "component", "left").select(
         "id", F.coalesce("new_component", "component").alias("component")

@@ -9,7 +9,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from adlens.functions.geohash import in_service_box, with_geohash
 from adlens.functions.text import not_blank
+from adlens.operators.areas import with_geo_cell
 
 # Label prefix of the type-token counts (with a full-width colon).
 TYPE_KEY_PREFIX = "type："
@@ -72,3 +74,17 @@ def poi_type_counts_by_area(parsed: DataFrame) -> DataFrame:
         _pieces(poi_rows(parsed).where(_named_area()))
         .groupBy("businessarea", "piece").agg(F.count(F.lit(1)).alias("occurrences"))
     )
+
+
+def with_place_types(events: DataFrame, parsed: DataFrame) -> DataFrame:
+    """Events with ``place_types``: the distinct place types of their cell, null where it has none.
+
+    Events out of bounds have no cell; a hash stands in for it, so that they do not meet in one task.
+    """
+    points = valid_responses(parsed).where(in_service_box(F.col("long"), F.col("lat")))
+    points = with_geohash(points.select("long", "lat", "pois"), "lat", "long", "geohash")
+    types = points.select("geohash", F.explode("pois.type").alias("type")).where(not_blank("type"))
+    cells = types.groupBy(F.col("geohash").alias("cell")).agg(F.collect_set("type").alias("place_types"))
+    placed = with_geo_cell(events)
+    cell = F.when(F.col("in_bounds"), F.col("geohash")).otherwise(F.concat(F.lit("-"), F.xxhash64("sessionid")))
+    return placed.withColumn("cell", cell).join(cells, "cell", "left").drop("cell", "geohash", "in_bounds")

@@ -13,7 +13,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from adlens.functions.funnel import MEASURES, final_aggs, measure_aggs, partial_aggs
+from adlens.functions.funnel import MEASURES, RULES, final_aggs, measure_aggs, partial_aggs
+from adlens.functions.ids import id_list
 
 # Display labels of the device-type and operating-system reports.
 DEVICE_LABELS = {1: "手机", 2: "平板"}
@@ -109,9 +110,9 @@ def media_funnel_flat(df: DataFrame, named_apps: Sequence[str] = DEFAULT_NAMED_A
 
 def funnel_totals(df: DataFrame) -> DataFrame:
     """Two rows, the whole-table measures under the flat and the nested rule."""
-    flat = funnel(df, [], "flat").select(F.lit("flat").alias("rule"), *MEASURES)
-    nested = funnel(df, [], "nested").select(F.lit("nested").alias("rule"), *MEASURES)
-    return flat.unionByName(nested)
+    both = df.agg(*(F.struct(*measure_aggs(rule)).alias(rule) for rule in RULES))
+    rows = F.array(*(F.struct(F.lit(rule).alias("rule"), *(F.col(rule)[m].alias(m) for m in MEASURES)) for rule in RULES))
+    return both.select(F.inline(rows))
 
 
 HOUR_PATTERN = r"\A[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"
@@ -122,6 +123,33 @@ def event_hour(c: Column) -> Column:
     return F.when(F.coalesce(c.rlike(HOUR_PATTERN), F.lit(False)), F.substring(c, 1, 13))
 
 
+def event_day(c: Column) -> Column:
+    """'yyyy-MM-dd' of a well-formed request date, else NULL."""
+    return F.substring(event_hour(c), 1, 10)
+
+
 def hourly_funnel(df: DataFrame) -> DataFrame:
     return funnel(df.withColumn("hour", event_hour(F.col("requestdate"))), ["hour"], "flat")
 
+
+def ad_order_reach(df: DataFrame, components: DataFrame) -> DataFrame:
+    """Impressions, clicks and the merged persons behind them, per ad order.
+
+    ``components`` is (id, component). Events are counted per (order, first identifier) before
+    they meet it, so neither a large order nor a busy device reaches the join row by row.
+    """
+    shown = (F.col("requestmode") == 2).cast("long")
+    seen = df.where("iseffective = 1 and requestmode in (2, 3) and adorderid != 0")
+    per_id = seen.groupBy("adorderid", F.get(id_list(), F.lit(0)).alias("id")).agg(
+        F.sum(shown).alias("shown"), F.sum(1 - shown).alias("clicked"))
+    per_person = per_id.join(components, "id", "left").groupBy("adorderid", "component").agg(
+        F.sum("shown").alias("shown"), F.sum("clicked").alias("clicked"))
+    known = F.col("component").isNotNull()
+    return per_person.groupBy("adorderid").agg(
+        F.sum("shown").alias("impressions"),
+        F.count_if(known & (F.col("shown") > 0)).alias("persons"),
+        F.sum(F.when(known, F.col("shown"))).alias("_by_persons"),
+        F.sum("clicked").alias("clicks"),
+        F.count_if(known & (F.col("clicked") > 0)).alias("clickers"),
+    ).select("adorderid", "impressions", "persons",
+             F.when(F.col("persons") > 0, F.col("_by_persons") / F.col("persons")).alias("frequency"), "clicks", "clickers")

@@ -9,6 +9,7 @@ jobs that derive a table write it to a new location.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from adlens.operators import areas, identity, poi, profiles, reports, tagging
 from adlens.plans.parallelism import spread
@@ -36,6 +37,12 @@ def ingest_text_log(spark: SparkSession, log_path: str, out_path: str, partition
     writers.write_new_parquet(typed, out_path, partition_by)
 
 
+def load_log_by_day(spark: SparkSession, lines_path: str, out_path: str) -> None:
+    """All deliveries below ``lines_path`` as a typed log stored by event day, each line once."""
+    records = log_text.latest_records(_read(spark, lines_path))
+    writers.write_new_parquet(records.withColumn("event_day", reports.event_day(F.col("requestdate"))), out_path, ("event_day",))
+
+
 def ingest_line_table(spark: SparkSession, lines_path: str, out_path: str, quarantine_path: str) -> None:
     """Type a table of received lines; lines of < 85 fields go to a quarantine table."""
     lines = _read_facts(spark, lines_path)
@@ -159,8 +166,6 @@ def unified_profiles(spark: SparkSession, log_path: str, dictionary_path: str, s
     merged = profiles.unified_profiles(tagged, _read(spark, labels))
     writers.write_new_parquet(profiles.profile_store(merged, "component"), table_path)
     stored = _read(spark, table_path)
-    from pyspark.sql import functions as F
-
     rows = stored.select("component", F.explode("tags").alias("tag", "weight"))
     return profiles.preview_profiles(rows)
 

@@ -36,6 +36,13 @@ def ingest_parse_defaults(spark: SparkSession, base_dir: str) -> DataFrame:
     return log_text.parse_defaults(inputs.log_lines(spark, base_dir))
 
 
+def load_log_by_day(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Delivered lines, each once, with the day on which the event happened."""
+    records = log_text.latest_records(inputs.log_lines(spark, base_dir))
+    return records.select(reports.event_day(F.col("requestdate")).alias("event_day"),
+                          "file_name", "line_no", "received_at", "sessionid", "requestdate")
+
+
 # ---------------------------------------------------------------- side inputs
 
 
@@ -338,6 +345,24 @@ def top_tags_per_profile(spark: SparkSession, base_dir: str) -> DataFrame:
     return profiles.top_tags(unified_profiles(spark, base_dir), "component", 5)
 
 
+def audience_export(spark: SparkSession, base_dir: str,
+                    tags: tuple[str, ...] = (" Android D00010001", " D00020001")) -> DataFrame:
+    """Device identifiers of every merged person with all ``tags`` (by default Android and Wifi)."""
+    components = identity_components(spark, base_dir).checkpoint()
+    merged = profiles.unified_profiles(_id_list_tags(spark, base_dir), components)
+    return profiles.audience(merged, components, tags)
+
+
+def ad_order_reach(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Impressions, clicks, reached persons and mean frequency per ad order."""
+    return reports.ad_order_reach(inputs.events(spark, base_dir), identity_components(spark, base_dir))
+
+
+def profile_with_place_types(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The primary-identifier profile with the types of places around each event."""
+    events = poi.with_place_types(inputs.events(spark, base_dir, heavy=True), inputs.parsed_responses(spark, base_dir))
+    return profiles.profile_by_primary_id(
+        events, inputs.dictionary(spark, base_dir), inputs.stopwords(spark, base_dir), [F.col("place_types")])
 
 
 # ---------------------------------------------------------------- streaming (run to completion over the table)
@@ -396,6 +421,22 @@ def stream_hourly_funnel_watermarked(spark: SparkSession, base_dir: str) -> Data
     return spark.read.parquet(f"{run}/out")
 
 
+def _latest_day(events: DataFrame) -> tuple[str | None, DataFrame, DataFrame]:
+    """The latest well-formed request day, the events of all other rows and those of that day."""
+    day = reports.event_day(F.col("requestdate"))
+    last = events.select(F.max(day)).first()[0]
+    is_new = F.coalesce(day == F.lit(last), F.lit(False))
+    return last, events.where(~is_new), events.where(is_new)
+
+
+def identity_label_changes(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Stored components that the latest day of events merges, with their new label."""
+    from adlens.operators.incremental import label_changes
+
+    last, history, batch = _latest_day(inputs.events(spark, base_dir, heavy=True))
+    labels = identity.identity_components(spark, history).checkpoint()
+    return label_changes(spark, labels, batch).select(F.lit(last).cast("string").alias("day"), "*")
+
 
 def incremental_identity_merge(spark: SparkSession, base_dir: str) -> DataFrame:
     """Builds state from all days but the last, then folds the last day in.
@@ -408,13 +449,7 @@ def incremental_identity_merge(spark: SparkSession, base_dir: str) -> DataFrame:
     from adlens.session import ensure_checkpoint_dir
 
     ensure_checkpoint_dir(spark)
-    ev = inputs.events(spark, base_dir, heavy=True)
-    day = F.when(
-        F.col("requestdate").rlike(reports.HOUR_PATTERN), F.substring("requestdate", 1, 10)
-    )
-    last = ev.select(F.max(day).alias("d")).first()["d"]
-    is_new = F.coalesce(day == F.lit(last), F.lit(False))
-    history, batch = ev.where(~is_new), ev.where(is_new)
+    _, history, batch = _latest_day(inputs.events(spark, base_dir, heavy=True))
     d, s = inputs.dictionary(spark, base_dir), inputs.stopwords(spark, base_dir)
     cache = refresh_area_cache(spark, base_dir).checkpoint()
     labels = identity.identity_components(spark, history).checkpoint()

@@ -50,6 +50,19 @@ def ingest_ad_log(lines: DataFrame, line_col: str = "line") -> DataFrame:
     )
 
 
+def latest_records(lines: DataFrame) -> DataFrame:
+    """The typed log with one row per (file_name, line_no), however often a line was delivered.
+
+    The latest ``received_at`` wins; at equal times the largest line text. Lines of < 85 fields never win.
+    """
+    latest = (
+        lines.where(F.size(split_fields(F.col("line"))) >= AD_LOG_FIELD_COUNT)
+        .groupBy("file_name", "line_no").agg(F.max(F.struct("received_at", "line")).alias("last"))
+    )
+    return with_fields(latest.select("file_name", "line_no", "last.*")).select(
+        "file_name", "line_no", "received_at", *typed_columns(F.col(FIELDS)))
+
+
 def read_text_log(spark: SparkSession, path: str) -> DataFrame:
     """Raw log files (one record per line) as a ``line`` column."""
     return spark.read.text(path).withColumnRenamed("value", "line")
