@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adlens.operators import areas, identity, poi, profiles, reports, tagging
+from adlens.operators.incremental import label_changes
 from adlens.plans.parallelism import spread
 from adlens.sinks import writers
 from adlens.sources import log_text
@@ -187,3 +188,18 @@ def poi_type_counts(spark: SparkSession, responses_path: str, descending: bool =
 
 def poi_type_lists(spark: SparkSession, responses_path: str) -> DataFrame:
     return poi.poi_type_lists(parse_responses(_read_facts(spark, responses_path)))
+
+
+# ---------------------------------------------------------------- merged persons
+
+
+def export_audience(spark: SparkSession, store_path: str, labels_path: str, tags: tuple[str, ...], out_path: str) -> None:
+    """Device identifiers of the stored persons with all ``tags``, written as Parquet files to a new path."""
+    merged = _read(spark, store_path).select("component", F.explode("tags").alias("tag", "weight"))
+    writers.write_new_parquet(profiles.audience(merged, _read(spark, labels_path), tags), out_path)
+
+
+def audit_label_changes(spark: SparkSession, labels_path: str, new_log_path: str, day: str, destination: str) -> None:
+    """Append the stored components that ``day``'s events merge to an audit table."""
+    changes = label_changes(spark, _read(spark, labels_path), _read(spark, new_log_path))
+    writers.append_report(changes.select(F.lit(day).alias("day"), "*"), destination)

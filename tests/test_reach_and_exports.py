@@ -79,3 +79,16 @@ def test_place_types_only_add_to_the_profile(spark, sf001):
     assert all(placed[k] >= w for k, w in plain.items())
     added = {k for k, w in placed.items() if w != plain.get(k)}
     assert added and {tag for _, tag in added} <= types
+
+
+def test_audience_files_and_audit_table(spark, scratch):
+    merged = spark.createDataFrame([("IM: a", {"x": 1}), ("IM: b", {"x": 0})], "component string, tags map<string,long>")
+    labels = spark.createDataFrame([("IM: a", "IM: a"), ("IM: b", "IM: b"), ("MC: 1", "IM: b")], "id string, component string")
+    merged.write.parquet(f"{scratch}/store")
+    labels.write.parquet(f"{scratch}/labels")
+    jobs.export_audience(spark, f"{scratch}/store", f"{scratch}/labels", ("x",), f"{scratch}/audience")
+    assert rows(spark.read.parquet(f"{scratch}/audience")) == [("IM: a", "IM", "a")]
+    make_events(spark, [{"imei": "a", "mac": "1"}]).write.parquet(f"{scratch}/log")
+    for day in ("2024-01-01", "2024-01-02"):
+        jobs.audit_label_changes(spark, f"{scratch}/labels", f"{scratch}/log", day, "merge_audit")
+    assert spark.table("merge_audit").groupBy("day").count().orderBy("day").collect() == [("2024-01-01", 2), ("2024-01-02", 2)]
