@@ -137,8 +137,11 @@ def business_area_tags(events: DataFrame, refreshed_cache: DataFrame) -> DataFra
 
 
 def with_business_areas(events: DataFrame, refreshed_cache: DataFrame, name: str = "business_areas") -> DataFrame:
-    """Add each event's area list from the refreshed cache (empty when out of bounds or unknown)."""
-    cells = refreshed_cache.select("geohash", F.col("areas").alias("_cell_areas"))
+    """Add each event's area list from the refreshed cache (empty when out of bounds or unknown).
+
+    Events out of bounds have no cell; a hash stands in for it, so that they do not meet in one task.
+    """
+    cells = refreshed_cache.select(F.col("geohash").alias("_cell"), F.col("areas").alias("_cell_areas"))
     located = (
         events.withColumn("_lon", double_or_zero(F.col("long")))
         .withColumn("_lat", double_or_zero(F.col("lat")))
@@ -147,9 +150,10 @@ def with_business_areas(events: DataFrame, refreshed_cache: DataFrame, name: str
         located, "_lat", "_lon", "_cell", where=in_service_box(F.col("_lon"), F.col("_lat"))
     ).drop("_lon", "_lat")
     return (
-        located.join(cells, located["_cell"] == cells["geohash"], "left")
+        located.withColumn("_cell", F.coalesce("_cell", F.concat(F.lit("-"), F.xxhash64("sessionid"))))
+        .join(cells, "_cell", "left")
         .withColumn(name, F.coalesce(F.col("_cell_areas"), F.array().cast("array<string>")))
-        .drop("_cell", "_cell_areas", "geohash")
+        .drop("_cell", "_cell_areas")
     )
 
 

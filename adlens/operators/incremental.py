@@ -6,9 +6,9 @@ only the part of the graph it touches is recomputed: the batch's own star
 edges plus one edge from each already-known identifier to its stored label.
 Components of that small graph give new labels for the touched identifiers
 and for the stored components they reach; every other stored row keeps its
-label. Profiles are re-keyed through the same relabelling and the batch's
-tag weights are added. The result equals a full recomputation over history
-and batch together, at the cost of the batch rather than the history.
+label. Profiles of the touched components are re-keyed through the same relabelling
+and the batch's tag weights are added; all others stay as stored. The result
+equals a full recomputation over history and batch together.
 """
 
 from __future__ import annotations
@@ -41,14 +41,16 @@ def label_changes(spark: SparkSession, labels: DataFrame, new_events: DataFrame)
 
 
 def merge_increment(spark: SparkSession, labels: DataFrame, merged: DataFrame, new_tagged: DataFrame
-                    ) -> tuple[DataFrame, DataFrame]:
-    """Return (labels, profiles) updated with ``new_tagged``.
+                    ) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Return (labels, profiles, changes) after ``new_tagged``.
 
-    ``labels`` is (id, component), ``merged`` is (component, tag, weight) and
-    ``new_tagged`` is (ids, tags) per new identified event.
+    ``labels`` is (id, component), ``merged`` is (component, tag, weight) and ``new_tagged`` is
+    (ids, tags) per new identified event. Only persons that the new events touch are summed
+    again; all other profile rows are taken over as stored. ``changes`` lists the profile rows that
+    differ: (component, tag, change, old_weight, new_weight), change being insert, delete or update.
     """
     star = new_tagged.select(F.col("ids").getItem(0).alias("src"), F.explode("ids").alias("dst")).distinct()
-    local = touched_components(spark, labels, star)
+    local = touched_components(spark, labels, star).checkpoint()
     relabel = local.select(F.col("id").alias("component"), F.col("component").alias("new_component"))
     moved = labels.join(relabel, "component", "left").select(
         "id", F.coalesce("new_component", "component").alias("component")
@@ -56,10 +58,20 @@ def merge_increment(spark: SparkSession, labels: DataFrame, merged: DataFrame, n
     fresh = local.join(labels.select("id"), "id", "left_anti")
     new_labels = moved.unionByName(fresh)
 
-    old = merged.join(relabel, "component", "left").select(
-        F.coalesce("new_component", "component").alias("component"), "tag", "weight"
-    )
+    before = merged.join(relabel, "component").checkpoint()
+    kept = before.select(F.col("new_component").alias("component"), "tag", "weight")
     per_first = identity_vertices(new_tagged).withColumnRenamed("w", "weight")
-    added = per_first.join(local.select("id", "component"), "id").select("component", "tag", "weight")
-    profiles = old.unionByName(added).groupBy("component", "tag").agg(F.sum("weight").cast("long").alias("weight"))
-    return new_labels, profiles
+    added = per_first.join(local, "id").select("component", "tag", "weight")
+    after = (kept.unionByName(added).groupBy("component", "tag")
+             .agg(F.sum("weight").cast("long").alias("weight")).checkpoint())
+    profiles = merged.join(relabel, "component", "left_anti").select("component", "tag", "weight").unionByName(after)
+    return new_labels, profiles, profile_changes(before, after)
+
+
+def profile_changes(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Rows of (component, tag, weight) that differ between two versions of a profile table."""
+    old = before.select("component", "tag", F.col("weight").cast("long").alias("old_weight"))
+    new = after.select("component", "tag", F.col("weight").cast("long").alias("new_weight"))
+    change = F.when(F.col("old_weight").isNull(), "insert").when(F.col("new_weight").isNull(), "delete").otherwise("update")
+    both = old.join(new, ["component", "tag"], "full_outer").where(~F.col("old_weight").eqNullSafe(F.col("new_weight")))
+    return both.select("component", "tag", change.alias("change"), "old_weight", "new_weight")

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from adlens.functions import tags as tg
 from adlens.functions.ids import id_list, is_identified, primary_id
+from adlens.functions.text import not_blank
 
 # A stop-word list is a small configuration file; more words than this are taken for a mistake.
 MAX_STOPWORDS = 100_000
@@ -62,9 +63,15 @@ def event_keyword_tags(df: DataFrame, stopwords: DataFrame) -> DataFrame:
 
 
 def with_dictionary_name(df: DataFrame, dictionary: DataFrame, name: str = "_dict_name") -> DataFrame:
-    """Left-join the dictionary name of each row's appid (one row per appid, so no fan-out)."""
-    d = dictionary.select("appid", F.col("appname").alias(name))
-    return df.join(d, "appid", "left")
+    """Add the dictionary name of the app id of each row without an app name (one row per appid, so no fan-out).
+
+    Most rows carry a name and need none. A hash stands in for their app id, so that
+    the rows of a large app do not meet in one task when the dictionary is too big to broadcast.
+    """
+    needed = ~not_blank("appname") & not_blank("appid")
+    key = F.when(needed, F.col("appid")).otherwise(F.concat(F.lit("-"), F.xxhash64("sessionid")))
+    d = dictionary.select(F.col("appid").alias("_lookup"), F.col("appname").alias(name))
+    return df.withColumn("_lookup", key).join(d, "_lookup", "left").drop("_lookup")
 
 
 def app_tag_column(name: str = "_dict_name") -> Column:

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adlens.operators import areas, identity, poi, profiles, reports, tagging
-from adlens.operators.incremental import label_changes
+from adlens.operators.incremental import label_changes, merge_increment
 from adlens.plans.parallelism import spread
 from adlens.sinks import writers
 from adlens.sources import log_text
@@ -203,3 +203,36 @@ def audit_label_changes(spark: SparkSession, labels_path: str, new_log_path: str
     """Append the stored components that ``day``'s events merge to an audit table."""
     changes = label_changes(spark, _read(spark, labels_path), _read(spark, new_log_path))
     writers.append_report(changes.select(F.lit(day).alias("day"), "*"), destination)
+
+
+# ---------------------------------------------------------------- stored profile state
+
+
+def store_profile_state(spark: SparkSession, log: DataFrame, dictionary: DataFrame, stopwords: DataFrame,
+                        cache: DataFrame, geocode_areas: DataFrame, state_dir: str) -> None:
+    """Write the tables that daily updates start from, below the new folder ``state_dir``.
+
+    ``area_cache`` is the refreshed cache, ``components`` labels every identifier and ``profiles``
+    has one row per person and tag.
+    """
+    writers.write_new_parquet(areas.refresh_area_cache(log, cache, geocode_areas), f"{state_dir}/area_cache")
+    writers.write_new_parquet(identity.identity_components(spark, log), f"{state_dir}/components")
+    tagged = profiles.id_list_tags(log, dictionary, stopwords, _read(spark, f"{state_dir}/area_cache"))
+    merged = profiles.unified_profiles(tagged, _read(spark, f"{state_dir}/components"))
+    writers.write_new_parquet(merged, f"{state_dir}/profiles")
+
+
+def update_profile_state(spark: SparkSession, state_dir: str, new_log: DataFrame, dictionary: DataFrame,
+                         stopwords: DataFrame, geocode_areas: DataFrame, new_state_dir: str) -> None:
+    """Fold new events into the tables of ``state_dir`` and write the next version to ``new_state_dir``.
+
+    Beside the tables of :func:`store_profile_state` the new folder holds ``changes``, the profile rows
+    that differ from the old version. The old tables stay as they are.
+    """
+    refreshed = areas.refresh_area_cache(new_log, _read(spark, f"{state_dir}/area_cache"), geocode_areas)
+    writers.write_new_parquet(refreshed, f"{new_state_dir}/area_cache")
+    tagged = profiles.id_list_tags(new_log, dictionary, stopwords, _read(spark, f"{new_state_dir}/area_cache"))
+    labels, merged, changes = merge_increment(
+        spark, _read(spark, f"{state_dir}/components"), _read(spark, f"{state_dir}/profiles"), tagged)
+    for name, table in (("components", labels), ("profiles", merged), ("changes", changes)):
+        writers.write_new_parquet(table, f"{new_state_dir}/{name}")

@@ -438,24 +438,35 @@ def identity_label_changes(spark: SparkSession, base_dir: str) -> DataFrame:
     return label_changes(spark, labels, batch).select(F.lit(last).cast("string").alias("day"), "*")
 
 
-def incremental_identity_merge(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Builds state from all days but the last, then folds the last day in.
+def _fold_in_last_day(spark: SparkSession, base_dir: str) -> str:
+    """Store labels and profiles of all days but the last, then update them with the last day.
 
-    The last day is the latest well-formed request date in the log; events
-    without one belong to the history. Returns the merged profiles, which
-    equal those of :func:`unified_profiles` over the whole log.
+    Returns the folder of the updated tables. Events without a well-formed request date belong to the
+    stored part.
     """
-    from adlens.operators.incremental import merge_increment
-    from adlens.session import ensure_checkpoint_dir
+    from adlens.plans import jobs
+    from adlens.streaming.jobs import new_run_dir
 
-    ensure_checkpoint_dir(spark)
+    run = new_run_dir(spark, "profile_state")
     _, history, batch = _latest_day(inputs.events(spark, base_dir, heavy=True))
-    d, s = inputs.dictionary(spark, base_dir), inputs.stopwords(spark, base_dir)
-    cache = refresh_area_cache(spark, base_dir).checkpoint()
-    labels = identity.identity_components(spark, history).checkpoint()
-    merged = profiles.unified_profiles(profiles.id_list_tags(history, d, s, cache), labels).checkpoint()
-    _, updated = merge_increment(spark, labels, merged, profiles.id_list_tags(batch, d, s, cache))
-    return updated
+    side = inputs.dictionary(spark, base_dir), inputs.stopwords(spark, base_dir)
+    answers = _geocode_areas(spark, base_dir)
+    jobs.store_profile_state(spark, history, *side, inputs.area_cache(spark, base_dir), answers, f"{run}/old")
+    jobs.update_profile_state(spark, f"{run}/old", batch, *side, answers, f"{run}/new")
+    return f"{run}/new"
+
+
+def incremental_identity_merge(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Merged profiles after the last day was folded into stored ones.
+
+    They equal those of :func:`unified_profiles` over the whole log.
+    """
+    return spark.read.parquet(f"{_fold_in_last_day(spark, base_dir)}/profiles")
+
+
+def profile_store_update(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The profile rows that the last day inserts, deletes or updates in the stored profiles."""
+    return spark.read.parquet(f"{_fold_in_last_day(spark, base_dir)}/changes")
 
 
 __all__ = [n for n, v in list(globals().items())

@@ -1,6 +1,7 @@
 """Streaming jobs equal their batch counterparts, whatever the batch boundaries,
 and resume from the checkpoint without losing or repeating input."""
 
+import datetime as dt
 import os
 
 import pytest
@@ -44,7 +45,7 @@ def test_location_funnel_stream_matches_batch(spark, sf001, landed, tmp_path):
     typed = log_text.ingest_ad_log(spark.read.parquet(f"{sf001}/ad_log_lines.parquet"))
     want = spark_rows(reports.location_funnel(typed, "nested"))
     assert not diff(got, want), diff(got, want)
-    assert len(os.listdir(f"{run}/out")) >= PARTS
+    assert len(os.listdir(f"{run}/out/epoch=0")) >= PARTS
 
 
 def test_location_funnel_stream_restart(spark, sf001, landed, tmp_path):
@@ -109,3 +110,38 @@ def test_hourly_watermark_emits_only_closed_hours(spark, sf001, landed, tmp_path
         # Late lines can only be dropped, never added.
         assert r["raw_requests"] <= batch[r["hour"]]["raw_requests"]
         assert r["clicks"] <= batch[r["hour"]]["clicks"]
+
+
+def test_report_reads_one_epoch_and_survives_replay(spark, scratch):
+    def store(batch_id, *rows):
+        batch = spark.createDataFrame(rows, "k string, n long")
+        sj.store_batch(batch, batch_id, scratch, ["k"])
+
+    last = sj.BATCHES_PER_EPOCH - 1
+    store(0, ("a", 1), ("b", 1))
+    store(last, ("a", 2), (None, 5))
+    store(last + 1, ("b", 3), ("c", 1))
+    store(last + 1, ("b", 3), ("c", 1))
+    store(last + 2, ("c", 4))
+    current = sj.current_rows(spark, scratch, ["k"])
+    assert set(map(tuple, current.collect())) == {("a", 2), ("b", 3), (None, 5), ("c", 4)}
+    assert all("/epoch=1/" in f for f in current.inputFiles())
+
+
+def test_wrong_clocks_do_not_close_hours(spark, scratch):
+    """Lines dated far ahead or impossibly go to the quarantine; ordinary hours close with all their lines."""
+    def line(date):
+        fields = [""] * 85
+        fields[11], fields[8], fields[35] = date, "1", "1"  # requestdate, requestmode, processnode
+        return ",".join(fields)
+
+    day = dt.datetime(2024, 1, 1)
+    dates = [["2024-01-01 08:10:00", "2099-01-01 00:00:00", "2024-13-45 25:00:00"], ["2024-01-01 08:50:00", "soon"], ["2024-01-01 12:00:00"], ["2024-01-01 12:30:00"]]
+    for i, part in enumerate(dates):
+        rows = [("f", n, day + dt.timedelta(hours=9 + i), line(d)) for n, d in enumerate(part)]
+        spark.createDataFrame(rows, sj.LINE_SCHEMA).coalesce(1).write.parquet(f"{scratch}/in/part-{i}")
+    for name, start in (("hours", sj.hourly_funnel_stream), ("wrong", sj.misdated_lines_stream)):
+        start(spark, f"{scratch}/in/part-*", f"{scratch}/{name}-state", f"{scratch}/{name}", max_files_per_trigger=1).awaitTermination()
+    assert [(r.hour, r.raw_requests) for r in spark.read.parquet(f"{scratch}/hours").collect()] == [("2024-01-01 08", 2)]
+    wrong = {r.requestdate for r in spark.read.parquet(f"{scratch}/wrong").collect()}
+    assert wrong == {"2099-01-01 00:00:00", "2024-13-45 25:00:00", "soon"}
