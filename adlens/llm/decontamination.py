@@ -128,9 +128,11 @@ class ItemIndex:
     def passages(self, words: list[int], threshold: float) -> list[int]:
         """First words of the passages that may hold an item."""
         ids = np.array(words)
+        if self.common_sum.max() >= threshold - 1e-9:  # common words alone may do
+            return [*range(0, len(words), self.longest)]
         places = np.flatnonzero(self.rare[ids])
         if not len(places):
-            return [0] if self.common_sum.max() >= threshold else []
+            return []
         size, n = len(self.terms), len(self.items)
         stretch = places // self.longest
         # Each word counts once in a passage, however often it is there.
@@ -141,8 +143,6 @@ class ItemIndex:
         keys, where = np.unique(np.repeat(pairs // size, held) * n + self.item[entry], return_inverse=True)
         sums = np.bincount(where, self.impact[entry]) + self.common_sum[keys % n]
         found = np.unique(np.maximum(0, keys[sums >= threshold - 1e-9] // n - 1))
-        if self.common_sum.max() >= threshold:  # common words alone may do
-            found = np.arange(len(words) // self.longest + 1)
         return [int(p) * self.longest for p in found]
 
 

@@ -46,6 +46,16 @@ def test_no_passage_with_an_item_is_skipped():
                 assert start in chosen
 
 
+def test_items_of_common_words_are_found_late_in_a_text():
+    r = random.Random(5)
+    vocabulary = [f"w{i}" for i in range(30)]
+    index = d.ItemIndex([(i, r.choices(vocabulary, k=10), r.choices(vocabulary, k=10)) for i in range(40)])
+    assert not index.rare[:-1].any()
+    for number, q, a in index.items:
+        text = " ".join(["other"] * 500 + q + a + ["other"] * r.randint(0, 90))
+        assert number in {x["item_id"] for x in d.find_items(index, text, 0.6, 0.5)}
+
+
 def test_leaks_are_found_and_clean_texts_stay(spark, monkeypatch):
     monkeypatch.setattr(d, "ITEMS", 7)
     r = random.Random(3)
