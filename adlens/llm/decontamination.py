@@ -11,6 +11,9 @@ Most passages hold no item. Before the search, the summed impacts of rare words
 passage an upper bound per item; passages whose bounds stay below the threshold could return
 nothing and are not searched.
 
+A long item is indexed as several consecutive parts, so that passages stay short. A text holds
+it when the mean of its parts' best scores reaches the threshold; each part may be in a passage of its own.
+
 The index is built and sent to the executors for a fixed number of items at a time; with more
 items there are more indexes, not larger ones.
 """
@@ -34,8 +37,8 @@ POSTINGS = 64
 RARE_ITEMS = 8
 #: Items in one index: some tens of MB for items of a few hundred words.
 ITEMS = 20_000
-#: Bytes of one item that can be indexed; longer items raise an error.
-ITEM_BYTES = 100_000
+#: Words in one part of an item; items with more words have several parts.
+PART_WORDS = 1_000
 
 _words = re.compile(r"\w+").findall
 
@@ -62,9 +65,13 @@ class Postings:
 
 @dataclass
 class ItemIndex:
-    """BM25 index of items given as (id, question words, answer words)."""
+    """BM25 index of items given as (id, question words, answer words).
+
+    The parts of a long item are items of their own here; ``parts`` has their range for each of them.
+    """
 
     items: list[tuple[int, list[str], list[str]]]
+    parts: dict[int, range] = field(default_factory=dict)
     terms: dict[str, int] = field(default_factory=dict)
 
     def __post_init__(self) -> None:
@@ -73,11 +80,11 @@ class ItemIndex:
         self.longest = int(sizes.max())
         spread = Counter(w for c in counts for w in c)
         self.terms = {w: i for i, w in enumerate(spread)}
-        rows = []
+        rows, self.weight = [], np.zeros(len(counts))
         for item, count in enumerate(counts):
             damp = K1 * (1 - B + B * sizes[item] / sizes.mean())
             impact = {w: np.log1p((len(counts) - spread[w] + 0.5) / (spread[w] + 0.5)) * (K1 + 1) * n / (n + damp) for w, n in count.items()}
-            own = sum(impact.values())
+            self.weight[item] = own = sum(impact.values())
             rows += [(self.terms[w], item, x / own) for w, x in impact.items()]
         rows.sort()
         term, self.item, self.impact = (np.array(x) for x in zip(*rows))
@@ -145,6 +152,20 @@ class ItemIndex:
         found = np.unique(np.maximum(0, keys[sums >= threshold - 1e-9] // n - 1))
         return [int(p) * self.longest for p in found]
 
+    def best_scores(self, parts: range, words: list[int]) -> tuple[np.ndarray, np.ndarray]:
+        """Each part's best score in any passage, and the first word of that passage."""
+        entries = np.flatnonzero((self.item >= parts.start) & (self.item < parts.stop))
+        terms = np.searchsorted(self.first, entries, "right") - 1
+        ids, part, impact = np.array(words), self.item[entries] - parts.start, self.impact[entries]
+        best, at = np.zeros(len(parts)), np.zeros(len(parts), int)
+        for start in range(0, len(words), self.longest):
+            present = np.zeros(len(self.terms) + 1, bool)
+            present[ids[start : start + 2 * self.longest]] = True
+            scores = np.bincount(part, impact * present[terms], len(parts))
+            at[scores > best] = start
+            best = np.maximum(best, scores)
+        return best, at
+
 
 def _pairs_found(part: list[str], passage: set[tuple[str, ...]]) -> float:
     size = min(2, len(part))
@@ -158,37 +179,60 @@ def find_items(index: ItemIndex, text: str, threshold: float, overlap: float) ->
     unknown = len(index.terms)
     ids = [index.terms.get(w, unknown) for w in words]
     found: dict[int, dict] = {}
+    long_items: set[range] = set()
     for start in index.passages(ids, threshold) if words else ():
         part = slice(start, start + 2 * index.longest)
         terms = np.unique(ids[part])
         hits = [*index.search(terms[terms < unknown], threshold)]
         grams = {(w,) for w in words[part]} | set(zip(words[part], words[part][1:])) if hits else set()
         for item, score in hits:
+            if item in index.parts:
+                long_items.add(index.parts[item])
+                continue
             number, question, answer = index.items[item]
             q, a = _pairs_found(question, grams), _pairs_found(answer, grams)
             if min(q, a) >= overlap and score > found.get(item, {"score": 0})["score"]:
                 found[item] = {"item_id": number, "score": score, "question_overlap": q, "answer_overlap": a, "first_word": start}
+    # A mean reaches the threshold only if one of the parts does, so no other long item can be there.
+    grams = {(w,) for w in words} | set(zip(words, words[1:])) if long_items else set()
+    for parts in long_items:
+        scores, starts = index.best_scores(parts, ids)
+        score = float(np.average(scores, weights=index.weight[parts.start : parts.stop]))
+        question, answer = ([w for i in parts for w in index.items[i][side]] for side in (1, 2))
+        q, a = _pairs_found(question, grams), _pairs_found(answer, grams)
+        if score >= threshold and min(q, a) >= overlap:
+            found[parts.start] = {"item_id": index.items[parts.start][0], "score": score, "question_overlap": q, "answer_overlap": a,
+                                  "first_word": int(starts[scores.argmax()])}
     return [found[i] for i in sorted(found)]
 
 
+def _parts(question: list[str], answer: list[str]) -> list[tuple[list[str], list[str]]]:
+    """Consecutive parts of nearly equal length, each with its words of the question and of the answer."""
+    size, middle = len(question) + len(answer), len(question)
+    count = -(-size // PART_WORDS)
+    cuts = [size * i // max(count, 1) for i in range(count + 1)]
+    return [(question[a:b], answer[max(0, a - middle) : max(0, b - middle)]) for a, b in zip(cuts, cuts[1:])]
+
+
 def _indexes(items: DataFrame, id_col: str, question_col: str, answer_col: str | None) -> Iterator[ItemIndex]:
-    """Indexes of at most ``ITEMS`` items; items without a word are left out."""
+    """Indexes of at most ``ITEMS`` items or parts, or of one longer item; items without a word are left out."""
     answer = F.col(answer_col) if answer_col else F.lit(None).cast("string")
     rows = items.select(F.col(id_col).cast("long"), F.coalesce(question_col, F.lit("")), answer)
-    block = []
+    block, ranges = [], {}
     for number, question, answer in rows.toLocalIterator():
-        if len(question) + len(answer or "") > ITEM_BYTES:
-            raise ValueError(f"item {number} has over {ITEM_BYTES} characters")
         q, a = _words(question.lower()), _words((answer or "").lower())
         if not answer_col:
             q, a = q[: len(q) // 2], q[len(q) // 2 :]
-        if q or a:
-            block.append((number, q, a))
-        if len(block) == ITEMS:
-            yield ItemIndex(block)
-            block = []
+        parts = _parts(q, a)
+        if block and len(block) + len(parts) > ITEMS:
+            yield ItemIndex(block, ranges)
+            block, ranges = [], {}
+        if len(parts) > 1:
+            place = range(len(block), len(block) + len(parts))
+            ranges |= dict.fromkeys(place, place)
+        block += [(number, *part) for part in parts]
     if block:
-        yield ItemIndex(block)
+        yield ItemIndex(block, ranges)
 
 
 FOUND = "array<struct<item_id:long,score:double,question_overlap:double,answer_overlap:double,first_word:long>>"
@@ -212,7 +256,9 @@ def find_leaks(docs: DataFrame, items: DataFrame, id_col: str = "doc_id", text_c
     Returns ``id_col``, ``item_id``, ``score``, ``question_overlap``, ``answer_overlap``
     and ``first_word`` (start of the best passage, in words). Without ``answer_col`` the second
     half of an item's words counts as its answer. Upper and lower case and punctuation do not
-    matter. Null and empty texts hold nothing; null and empty items are never found. Repeated
+    matter. Null and empty texts hold nothing; null and empty items are never found. For an item of
+    over ``PART_WORDS`` words, the score is the mean over its parts, the overlaps count word pairs anywhere
+    in the text, and ``first_word`` is the start of the passage of its best part. Repeated
     rows and repeated items are reported each; null ids stay null; other columns are ignored.
     """
     texts = docs.select(F.col(id_col), F.col(text_col).alias("_text"))

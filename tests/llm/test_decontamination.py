@@ -85,3 +85,27 @@ def test_separate_answers_must_be_there_too(spark):
     items = spark.createDataFrame([(1, "which river runs through the old stone town", "the green danube")], "item_id long, text string, answer string")
     docs = spark.createDataFrame([(1, "Which river runs through the old stone town? The green Danube."), (2, "which river runs through the old stone town")], "doc_id long, text string")
     assert [x.doc_id for x in d.find_leaks(docs, items, answer_col="answer").collect()] == [1]
+
+
+def test_long_items_are_found_by_their_parts(spark):
+    r = random.Random(6)
+    vocabulary = [f"word{i}" for i in range(3000)]
+    long, short = r.choices(vocabulary, k=15_000), r.choices(vocabulary, k=30)
+    assert len(" ".join(long)) > 100_000
+    items = spark.createDataFrame([(1, " ".join(long)), (2, " ".join(short))], "item_id long, text string")
+    around = r.choices(vocabulary, k=1700)
+    texts = {1: around + long + around, 2: around + short, 3: long[:5000], 4: around, 5: long[:7000] + around + long[9000:], 6: short + long}
+    docs = spark.createDataFrame([(i, " ".join(t)) for i, t in texts.items()], "doc_id long, text string")
+    leaks = d.find_leaks(docs, items).collect()
+    assert {(x.doc_id, x.item_id) for x in leaks} == {(1, 1), (2, 2), (5, 1), (6, 1), (6, 2)}
+    assert all(abs(x.score - 1) < 1e-9 for x in leaks if x.doc_id != 5)
+    assert [x.doc_id for x in d.drop_leaks(docs, items).orderBy("doc_id").collect()] == [3, 4]
+
+
+def test_parts_keep_all_words_in_order():
+    words = [str(i) for i in range(4321)]
+    for middle in (0, 1, 999, 2160, 4321):
+        parts = d._parts(words[:middle], words[middle:])
+        assert [w for q, _ in parts for w in q] == words[:middle] and [w for _, a in parts for w in a] == words[middle:]
+        assert max(len(q) + len(a) for q, a in parts) <= d.PART_WORDS
+    assert d._parts(["a"], []) == [(["a"], [])] and d._parts([], []) == []
