@@ -3,7 +3,8 @@
 The parser streams a page into blocks (paragraphs, headings, list items and the like). A block's ratio is
 its text length over its number of tags; ratios are smoothed with a Gaussian window and split into content
 and clutter by a threshold. The innermost element that holds nearly all content blocks is the
-content region, and its text is returned whole, short paragraphs included, except for parts
+content region. An article or main element is never divided, and a list, quotation or figure is no region by itself,
+so the text beside a long part stays. The region's text is returned whole, short paragraphs included, except for parts
 that the markup itself declares to be menus, adverts, comments and so on.
 """
 
@@ -24,6 +25,8 @@ CLUTTER = {"nav", "header", "footer", "aside", "form", "menu", "dialog"}
 REGIONS = {"html", "body", "main", "article", "section", "div", "td", "table", "ul", "ol", "dl", "blockquote", "figure"} | CLUTTER
 BLOCKS = REGIONS | {"p", "h1", "h2", "h3", "h4", "h5", "h6", "li", "dt", "dd", "pre", "tr", "th", "caption", "figcaption", "hr", "address", "details", "summary", "fieldset"}
 VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "track", "wbr"}
+#: Parts of a text that are no content region by themselves.
+INNER = {"ul", "ol", "dl", "blockquote", "figure"}
 #: Words in a class, id or role that declare an element to be clutter.
 CLUTTER_NAMES = {
     "ad", "ads", "advert", "advertisement", "advertising", "banner", "breadcrumb", "breadcrumbs", "comment", "comments", "complementary",
@@ -60,7 +63,8 @@ class BlockParser(HTMLParser):
             clutter = tag in INVISIBLE or (tag in CLUTTER and not (tag == "header" and inside))
             clutter |= tag not in ("html", "body", "article", "main") and bool(names & (CLUTTER_NAMES - ({"header"} if inside else set())))
             self.regions += 1
-            self.open.append((tag, self.regions, clutter or (bool(self.open) and self.open[-1][2])))
+            region = 0 if inside or tag in INNER else self.regions
+            self.open.append((tag, region, clutter or (bool(self.open) and self.open[-1][2])))
         if tag in BLOCKS or tag in INVISIBLE:
             self._new_block()
 

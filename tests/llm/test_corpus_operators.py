@@ -88,6 +88,21 @@ def test_main_text_leaves_clutter_out(spark):
     assert [x[0] for x in pages.orderBy("page_id").select(extract_main_text(F.col("html"))).collect()] == ["", want]
 
 
+def test_main_text_keeps_what_stands_beside_a_long_part():
+    body = "<p>A long paragraph about the river and its many old stone bridges, with words enough.</p>" * 20
+    items = body.replace("<p>", "<li>").replace("</p>", "</li>")
+    rows = body.replace("<p>", "<tr><td>").replace("</p>", "</td></tr>")
+    parts = [f"<div>{body}</div>", f"<section>{body}</section>", f"<blockquote>{body}</blockquote>", f"<ul>{items}</ul>", f"<table>{rows}</table>"]
+    for part in parts:
+        inner = f"<h1>Title</h1><p>lead</p>{part}<p>end</p>"
+        for page in (f"<article>{inner}</article>", f"<main><div>{inner}</div></main>", f"<main><h1>Title</h1><p>lead</p><article>{part}</article><p>end</p></main>"):
+            text = main_text(f"<body><nav>Home</nav><div>{page}</div><p>Imprint</p></body>")
+            assert text.startswith("Title lead A long") and text.endswith("enough. end")
+    for part in parts[2:4]:
+        text = main_text(f"<body><div><p>lead</p>{part}<p>end</p></div><p>Imprint</p></body>")
+        assert text.startswith("lead A long") and text.endswith("enough. end")
+
+
 def test_url_rules_and_model(spark):
     costs = word_costs(WORDS)
     assert split_name("cheappillsonline", costs) == ["cheap", "pills", "online"]
