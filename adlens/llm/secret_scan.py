@@ -112,9 +112,25 @@ def pattern_spans(text: Column) -> Column:
 
 
 def entropy_spans(text: Column, known: Column) -> Column:
-    """Spans of random-looking strings that overlap none of the ``known`` ones."""
-    spans = _located(text, CANDIDATE, len(PATTERNS), lambda hits, i: _looks_random(F.get(hits, i)))
-    return F.filter(spans, lambda s: ~F.exists(known, lambda k: (k.start < s.stop) & (s.start < k.stop)))
+    """Spans of random-looking strings that no ``known`` span covers whole.
+
+    What the ``known`` spans leave of a string is also judged by itself, since their part may look like a placeholder.
+    """
+
+    def random_strings(x: Column) -> Column:
+        return _located(x, CANDIDATE, len(PATTERNS), lambda hits, i: _looks_random(F.get(hits, i)))
+
+    def beyond(spans: Column, others: Column) -> Column:
+        return F.filter(spans, lambda s: ~F.exists(others, lambda k: (k.start <= s.start) & (s.stop <= k.stop)))
+
+    def blank(x: Column, k: Column) -> Column:
+        return F.overlay(x, F.repeat(F.lit(" "), k.stop - k.start), k.start + 1, k.stop - k.start)
+
+    def with_rest(whole: Column) -> Column:
+        rest = _let(F.aggregate(known, text, blank), random_strings)
+        return F.when(F.size(known) > 0, F.concat(whole, beyond(rest, whole))).otherwise(whole)
+
+    return _let(beyond(random_strings(text), known), with_rest)
 
 
 def _listed(spans: Column) -> Column:
