@@ -17,6 +17,7 @@ from adlens.llm.html_text import extract_main_text
 from adlens.llm.jaccard_join import similar_texts
 from adlens.llm.packing import pack_texts
 from adlens.llm.quality_votes import judge_quality
+from adlens.llm.repeated_passages import remove_repeated_passages
 from adlens.llm.resampling import resample
 from adlens.llm.secret_scan import find_secrets
 from adlens.llm.sharding import shard_documents
@@ -92,3 +93,9 @@ def document_token_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     cache = f"{ensure_checkpoint_dir(spark)}/token-counts-{uuid.uuid4()}"
     counts = count_tokens(read_table(spark, base_dir, "documents"), tokenizer_path(WORD_TOKENIZER), cache)
     return counts.withColumn("over_limit", F.col("n_tokens") > 2048)
+
+
+def documents_without_repeats(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Words of each document that lie in a 20-word passage found earlier, and a digest of the words left."""
+    left = remove_repeated_passages(read_table(spark, base_dir, "documents"))
+    return left.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))

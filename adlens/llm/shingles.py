@@ -26,10 +26,11 @@ def mix(x: np.ndarray) -> np.ndarray:
 _LOWER = np.arange(256)
 _LOWER[65:91] += 32
 _CODES = mix((_LOWER + 1).astype(np.uint64) * _BASE)
+_EXACT_CODES = mix(np.arange(1, 257, dtype=np.uint64) * _BASE)
 _IS_SPACE = np.isin(np.arange(256), [9, 10, 11, 12, 13, 32])
 
 
-def _word_hashes(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def _word_hashes(data: np.ndarray, codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Start offset and hash of every word in a byte array that ends with a space."""
     inside = ~_IS_SPACE[data]
     turns = np.flatnonzero(np.diff(inside, prepend=False))
@@ -39,18 +40,22 @@ def _word_hashes(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     first = np.cumsum(lengths) - lengths
     powers = np.cumprod(np.full(lengths.max(), _BASE))
     place = np.arange(lengths.sum()) - np.repeat(first, lengths)
-    return starts, mix(np.add.reduceat(_CODES[data[inside]] * powers[place], first))
+    return starts, mix(np.add.reduceat(codes[data[inside]] * powers[place], first))
 
 
-def word_blocks(texts: Sequence[str | None]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Word hashes of successive texts, a few MB at a time, with each text's end among them."""
+def word_blocks(texts: Sequence[str | None], fold_case: bool = True) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Word hashes of successive texts, a few MB at a time, with each text's end among them.
+
+    ``fold_case=False`` tells A-Z from a-z.
+    """
+    codes = _CODES if fold_case else _EXACT_CODES
     block: list[bytes] = []
     size = 0
     for i, text in enumerate(texts):
         block.append((text or "").encode("utf-8", "replace"))
         size += len(block[-1])
         if size >= BLOCK_BYTES or i == len(texts) - 1:
-            starts, words = _word_hashes(np.frombuffer(b" ".join(block) + b" ", np.uint8))
+            starts, words = _word_hashes(np.frombuffer(b" ".join(block) + b" ", np.uint8), codes)
             yield words, np.searchsorted(starts, np.cumsum([len(t) + 1 for t in block]))
             block, size = [], 0
 
