@@ -11,7 +11,8 @@ Candidates are then verified on the full sets.
 How the work is spread:
 
 * Token counts cover all texts. (text, token) entries travel packed by token bucket;
-  the number of buckets follows the corpus, so a bucket stays small. Tokens that
+  the number of buckets follows the corpus, so a bucket stays small. Where there are many
+  buckets, entries are dealt into groups of buckets first, so that packed rows stay long. Tokens that
   occur in a hundredth of a task's texts are few by arithmetic; they rank
   last without an exact count and are spread by text instead of by token.
 * Only texts that share enough tokens with others survive to the index.
@@ -24,6 +25,7 @@ How the work is spread:
 from __future__ import annotations
 
 import hashlib
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -39,8 +41,10 @@ from adlens.session import ensure_checkpoint_dir
 RARE_SETS = 16
 #: Share of a block's texts from which a token counts as very frequent.
 HEAVY_SHARE = 0.01
-#: (text, token) entries per bucket: about 60 MB in one task.
-BUCKET_ENTRIES = 3_000_000
+#: (text, token) entries per bucket: about 60 MB in one task while they are sorted.
+BUCKET_ENTRIES = 500_000
+#: Packed rows that a batch of entries is dealt into at most, up to a million buckets.
+FAN_OUT = 1000
 #: 64-bit words of token parities per set.
 PARITY_WORDS = 8
 
@@ -71,32 +75,65 @@ def _set_rows(k: int):
     return rows
 
 
-def _pack(keys: np.ndarray, count: int, key_name: str, columns: dict[str, np.ndarray]) -> pd.DataFrame:
-    """One row per key below ``count`` that occurs, holding its entries as byte strings."""
+def _pack(keys: np.ndarray, columns: dict[str, np.ndarray]) -> pd.DataFrame:
+    """One row per bucket among ``keys``, holding its entries as byte strings."""
     order = np.argsort(keys, kind="stable")
-    bounds = np.searchsorted(keys[order], np.arange(count + 1))
-    used = np.flatnonzero(np.diff(bounds))
-    packed = {n: (c[order], bounds) for n, c in columns.items()}
-    return pd.DataFrame({key_name: used.astype(np.int32)}
-                        | {n: [c[b[i] : b[i + 1]].tobytes() for i in used] for n, (c, b) in packed.items()})
+    keys = keys[order]
+    bounds = np.r_[np.flatnonzero(np.r_[True, keys[1:] != keys[:-1]]), len(keys)] if len(keys) else np.zeros(1, np.int64)
+    packed = {"bucket": keys[bounds[:-1]].astype(np.int32)}
+    for name, values in columns.items():
+        values = values[order]
+        packed[name] = [values[a:b].tobytes() for a, b in zip(bounds[:-1], bounds[1:])]
+    return pd.DataFrame(packed)
 
 
 def _unpack(group: pd.DataFrame, name: str, kind: type) -> np.ndarray:
     return np.frombuffer(b"".join(group[name]), kind)
 
 
-def _token_entries(k: int, buckets: int, heavy: np.ndarray):
-    """Packed (vertex, size, token) entries by token bucket; very frequent tokens by vertex."""
+class Deal:
+    """How entries are dealt into ``buckets``: by token, very frequent tokens and ``by_vertex`` ones by vertex."""
+
+    kinds = {"vertex": np.int64, "size": np.int32, "token": np.uint64, "sets": np.int32}
+
+    def __init__(self, buckets: int, heavy: np.ndarray, by_vertex: bool = False):
+        self.buckets, self.heavy, self.by_vertex = buckets, heavy, by_vertex
+        self.groups = buckets if buckets <= FAN_OUT else math.isqrt(buckets - 1) + 1
+
+    def _bucket(self, entries: dict[str, np.ndarray]) -> np.ndarray:
+        spread = mix(entries["vertex"].view(np.uint64))
+        if not self.by_vertex:
+            spread = np.where(np.isin(entries["token"], self.heavy), spread, entries["token"])
+        return (spread % np.uint64(self.buckets)).astype(np.int64)
+
+    def pack(self, entries: dict[str, np.ndarray]) -> pd.DataFrame:
+        """Packed rows by bucket, or by group of buckets where there are many."""
+        return _pack(self._bucket(entries) % self.groups, entries)
+
+    def finish(self, packed: DataFrame) -> DataFrame:
+        """Packed rows by bucket; a group of buckets passes through a task batch by batch."""
+        if self.groups == self.buckets:
+            return packed
+
+        def rows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+            for batch in batches:
+                for _, group in batch.groupby("bucket"):
+                    entries = {name: _unpack(group, name, self.kinds[name]) for name in group.columns[1:]}
+                    yield _pack(self._bucket(entries), entries)
+
+        return packed.repartition("bucket").mapInPandas(rows, packed.schema)
+
+
+def _token_entries(k: int, deal: Deal):
+    """Packed (vertex, size, token) entries of all distinct sets of a task."""
 
     def rows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         seen: set[int] = set()
 
         def packed(sets: list[np.ndarray], vertices: list[int]) -> pd.DataFrame:
             sizes = np.array([len(s) for s in sets])
-            tokens, owner = np.concatenate(sets), np.repeat(np.array(vertices, np.int64), sizes)
-            by = np.where(np.isin(tokens, heavy), mix(owner.view(np.uint64)), tokens) % np.uint64(buckets)
-            return _pack(by.astype(np.int64), buckets, "bucket",
-                         {"vertex": owner, "size": np.repeat(sizes, sizes).astype(np.int32), "token": tokens})
+            return deal.pack({"vertex": np.repeat(np.array(vertices, np.int64), sizes),
+                              "size": np.repeat(sizes, sizes).astype(np.int32), "token": np.concatenate(sets)})
 
         for batch in batches:
             sets, vertices, held = [], [], 0
@@ -115,8 +152,8 @@ def _token_entries(k: int, buckets: int, heavy: np.ndarray):
     return rows
 
 
-def _shared_tokens(buckets: int, heavy: np.ndarray):
-    """Entries of tokens that two or more sets hold, with the number of sets, by vertex bucket."""
+def _shared_tokens(deal: Deal):
+    """Entries of tokens that two or more sets hold, with the number of sets."""
 
     def rows(group: pd.DataFrame) -> pd.DataFrame:
         vertex, token = _unpack(group, "vertex", np.int64), _unpack(group, "token", np.uint64)
@@ -126,12 +163,9 @@ def _shared_tokens(buckets: int, heavy: np.ndarray):
         new = np.r_[True, (np.diff(token) != 0) | (np.diff(vertex) != 0)]
         vertex, token, size = vertex[new], token[new], size[new]
         _, place, sets = np.unique(token, return_inverse=True, return_counts=True)
-        sets = np.where(np.isin(token, heavy), np.iinfo(np.int32).max, sets[place]).astype(np.int32)
+        sets = np.where(np.isin(token, deal.heavy), np.iinfo(np.int32).max, sets[place]).astype(np.int32)
         keep = sets > 1
-        vertex = vertex[keep]
-        by = (mix(vertex.view(np.uint64)) % np.uint64(buckets)).astype(np.int64)
-        return _pack(by, buckets, "bucket",
-                     {"vertex": vertex, "size": size[keep], "token": token[keep], "sets": sets[keep]})
+        return deal.pack({"vertex": vertex[keep], "size": size[keep], "token": token[keep], "sets": sets[keep]})
 
     return rows
 
@@ -283,9 +317,10 @@ def similar_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     # Kept by vertex, so that later joins move only the pairs.
     partitions = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     packed = "bucket int, vertex binary, size binary, token binary"
-    index = (texts.mapInPandas(_token_entries(k, buckets, heavy), packed)
-             .groupBy("bucket").applyInPandas(_shared_tokens(buckets, heavy), packed + ", sets binary")
-             .groupBy("bucket").applyInPandas(_index_rows(percent, bands),
+    by_token, by_vertex = Deal(buckets, heavy), Deal(buckets, heavy, by_vertex=True)
+    entries = by_token.finish(texts.mapInPandas(_token_entries(k, by_token), packed))
+    shared = by_vertex.finish(entries.groupBy("bucket").applyInPandas(_shared_tokens(by_vertex), packed + ", sets binary"))
+    index = (shared.groupBy("bucket").applyInPandas(_index_rows(percent, bands),
                                               "vertex long, size long, central double, tokens binary, "
                                               "parities array<long>, keys array<long>")
              .repartition(partitions, "vertex").checkpoint())
@@ -302,6 +337,20 @@ def similar_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
 
 def first_of_each_class(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                         k: int = 5, percent: int = 80) -> DataFrame:
-    """The rows of ``docs`` without those whose component is named by another id."""
-    others = similar_texts(docs, id_col, text_col, k, percent).where(F.col(id_col) != F.col("component_id"))
-    return docs.join(others.select(id_col).distinct(), id_col, "left_anti")
+    """One row of each class of near duplicates: that with the smallest id, and rows without an id only where no other has one.
+
+    Rows are told apart by id and text together, so copies that share an id or have none go too; of rows equal in
+    both, any one stays. Texts without words all stay.
+    """
+    ensure_checkpoint_dir(docs.sparkSession)
+    keyed = docs.withColumn("_row", F.xxhash64(id_col, text_col))
+    members = similar_texts(keyed, "_row", text_col, k, percent).where("n_shingles > 0")
+    members = members.groupBy("_row", "component_id").agg(F.count("*").alias("times"))
+    ids = keyed.groupBy("_row").agg(F.first(id_col).alias("id"))
+    members = members.join(ids, "_row").checkpoint()
+    order = F.struct(F.isnull("id"), "id", "_row")
+    first = members.groupBy("component_id").agg(F.min_by(F.struct("_row", "times"), order).alias("first")).select("first.*").checkpoint()
+    repeated = first.where("times > 1").select("_row")
+    others = members.select("_row").join(first.where("times = 1"), "_row", "left_anti")
+    single = keyed.join(others, "_row", "left_anti")
+    return single.unionByName(keyed.join(repeated, "_row", "left_semi").dropDuplicates(["_row"])).drop("_row")

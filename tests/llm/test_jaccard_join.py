@@ -53,6 +53,14 @@ def test_components_match_all_pairs(spark, shape):
     assert sorted(map(tuple, got.collect())) == brute_force(rows)
 
 
+def test_many_buckets_are_dealt_in_two_steps(spark, monkeypatch):
+    monkeypatch.setattr("adlens.llm.jaccard_join.BUCKET_ENTRIES", 400)
+    monkeypatch.setattr("adlens.llm.jaccard_join.FAN_OUT", 5)
+    rows = rows_with_copies(4, 30, 5, (20, 90), 3)
+    got = similar_texts(spark.createDataFrame(rows, SCHEMA).repartition(3))
+    assert sorted(map(tuple, got.collect())) == brute_force(rows)
+
+
 def test_empty_table_and_null_ids(spark):
     empty = spark.createDataFrame([], SCHEMA)
     assert similar_texts(empty).collect() == []
@@ -65,3 +73,12 @@ def test_one_text_of_each_class_stays(spark):
     kept = first_of_each_class(spark.createDataFrame(rows, SCHEMA))
     assert kept.columns == ["doc_id", "text", "id", "vertex"]
     assert {r.doc_id for r in kept.collect()} == {1, 2, 5}
+
+
+def test_copies_that_share_an_id_or_have_none(spark):
+    near = " ".join(f"w{i}" for i in range(60))
+    rows = [(None, "a b c", "x", None), (None, "a b c", "y", None), (7, near, "x", None), (7, near, "x", None), (7, near + " end", "x", None),
+            (8, near, "x", None), (None, near, "x", None), (None, None, "x", None), (None, None, "x", None), (9, "d e", "x", None), (9, "f g", "x", None)]
+    kept = first_of_each_class(spark.createDataFrame(rows, SCHEMA)).collect()
+    assert sorted((r.doc_id or 0, (r.text or "")[:5]) for r in kept) == [(0, ""), (0, ""), (0, "a b c"), (7, "w0 w1"), (9, "d e"), (9, "f g")]
+    assert first_of_each_class(spark.createDataFrame([], SCHEMA)).count() == 0
