@@ -27,10 +27,11 @@ from __future__ import annotations
 import hashlib
 import math
 from collections.abc import Iterator
+from contextlib import contextmanager
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adlens.llm.shingles import mix, shingle_sets
@@ -49,6 +50,21 @@ FAN_OUT = 1000
 PARITY_WORDS = 8
 
 
+@contextmanager
+def finished_shuffles_removed(spark: SparkSession) -> Iterator[None]:
+    """Lets Spark delete shuffle files as soon as the query that wrote them ends.
+
+    Only for results that are checkpointed inside the block. The caller's setting comes back afterwards.
+    """
+    name = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    before = spark.conf.get(name, "false")
+    spark.conf.set(name, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)
+
+
 def _vertex(tokens: np.ndarray) -> int:
     return int.from_bytes(hashlib.blake2b(tokens.tobytes(), digest_size=8).digest(), "little", signed=True)
 
@@ -318,15 +334,16 @@ def similar_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     partitions = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     packed = "bucket int, vertex binary, size binary, token binary"
     by_token, by_vertex = Deal(buckets, heavy), Deal(buckets, heavy, by_vertex=True)
-    entries = by_token.finish(texts.mapInPandas(_token_entries(k, by_token), packed))
-    shared = by_vertex.finish(entries.groupBy("bucket").applyInPandas(_shared_tokens(by_vertex), packed + ", sets binary"))
-    index = (shared.groupBy("bucket").applyInPandas(_index_rows(percent, bands),
-                                              "vertex long, size long, central double, tokens binary, "
-                                              "parities array<long>, keys array<long>")
-             .repartition(partitions, "vertex").checkpoint())
-    classes = _labels(_links(index, percent))
-    named = (sets.where("vertex is not null").groupBy("vertex").agg(F.min("id").alias("id"))
-             .join(classes, "vertex", "left").withColumn("class", F.coalesce("class", "vertex")).checkpoint())
+    with finished_shuffles_removed(docs.sparkSession):
+        entries = by_token.finish(texts.mapInPandas(_token_entries(k, by_token), packed))
+        shared = entries.groupBy("bucket").applyInPandas(_shared_tokens(by_vertex), packed + ", sets binary").checkpoint()
+        index = (by_vertex.finish(shared).groupBy("bucket")
+                 .applyInPandas(_index_rows(percent, bands), "vertex long, size long, central double, tokens binary, "
+                                                             "parities array<long>, keys array<long>")
+                 .repartition(partitions, "vertex").checkpoint())
+        classes = _labels(_links(index, percent))
+        named = (sets.where("vertex is not null").groupBy("vertex").agg(F.min("id").alias("id"))
+                 .join(classes, "vertex", "left").withColumn("class", F.coalesce("class", "vertex")).checkpoint())
     names = named.groupBy("class").agg(F.min("id").alias("component_id"))
     names = named.join(names, "class").select("vertex", "component_id")
     with_words = sets.where("vertex is not null").join(names, "vertex")
