@@ -14,8 +14,8 @@ from adlens.functions import tags as tg
 from adlens.functions.ids import id_list, is_identified, primary_id
 from adlens.functions.text import not_blank
 
-# A stop-word list is a small configuration file; more words than this are taken for a mistake.
-MAX_STOPWORDS = 100_000
+#: Up to this many stop words are part of the plan; more are joined.
+PLANNED_STOPWORDS = 10_000
 
 
 def identified(df: DataFrame) -> DataFrame:
@@ -45,17 +45,33 @@ def event_device_tags_compact(df: DataFrame) -> DataFrame:
     return identified(df).select("sessionid", "requestmode", tg.device_tags_compact().alias("device_tags"))
 
 
-def stopword_list(stopwords: DataFrame) -> list[str]:
-    """The distinct stop words, sorted; an error beyond ``MAX_STOPWORDS``."""
-    rows = stopwords.select("word").distinct().limit(MAX_STOPWORDS + 1).collect()
-    if len(rows) > MAX_STOPWORDS:
-        raise ValueError(f"more than {MAX_STOPWORDS} stop words")
-    return sorted(r["word"] for r in rows if r["word"] is not None)
+def _joined_keyword_tags(df: DataFrame, words: DataFrame, name: str) -> DataFrame:
+    """Keyword tags by an anti join, done once per distinct ``keywords`` text.
+
+    Rows without keywords need no lookup; a hash stands in for their text, so that they do not meet in one task.
+    """
+    texts = df.where(F.coalesce("keywords", F.lit("")) != "").select(F.col("keywords").alias("_keywords")).distinct()
+    items = texts.select("_keywords", F.posexplode(F.split("_keywords", r"\|", -1)).alias("at", "word"))
+    kept = items.where(tg.keyword_length_ok(F.col("word"))).join(words, "word", "left_anti")
+    tags = kept.groupBy("_keywords").agg(F.sort_array(F.collect_list(F.struct("at", "word"))).alias("_items"))
+    key = F.when(F.coalesce("keywords", F.lit("")) != "", F.col("keywords")).otherwise(F.concat(F.lit("|"), F.xxhash64("sessionid")))
+    found = df.withColumn("_keywords", key).join(tags, "_keywords", "left")
+    listed = F.transform(F.coalesce("_items.word", F.array().cast("array<string>")), lambda w: F.concat(F.lit("K"), w))
+    return found.withColumn(name, listed).drop("_keywords", "_items")
 
 
 def with_keyword_tags(df: DataFrame, stopwords: DataFrame, name: str = "keyword_tags") -> DataFrame:
-    """Add the ordered keyword-tag list of each row, by one expression whatever the number of stop words."""
-    return df.withColumn(name, tg.keyword_tags(stopword_list(stopwords)))
+    """Add the ordered keyword-tag list of each row.
+
+    A usual list of stop words becomes a hash set inside one expression. A long one is joined, except in a
+    stream, where rows cannot be gathered again: there the whole list goes into the plan.
+    """
+    words = stopwords.select("word").where("word is not null").distinct()
+    some = words if df.isStreaming else words.limit(PLANNED_STOPWORDS + 1)
+    known = sorted(row["word"] for row in some.collect())
+    if len(known) > PLANNED_STOPWORDS and not df.isStreaming:
+        return _joined_keyword_tags(df, words, name)
+    return df.withColumn(name, tg.keyword_tags(known))
 
 
 def event_keyword_tags(df: DataFrame, stopwords: DataFrame) -> DataFrame:

@@ -138,22 +138,24 @@ def business_area_tags(spark: SparkSession, log_path: str, cache_path: str, resp
 
 def profile_by_id_list(spark: SparkSession, log_path: str, dictionary_path: str, stopwords_path: str,
                        cache_path: str, responses_path: str, work_dir: str, table_path: str) -> None:
-    """Profiles keyed by whole identifier lists, stored one row per key with a tag map."""
+    """Profiles keyed by whole identifier lists: one row per list and tag in ``work_dir``/profiles, then a tag map per list."""
     cache = f"{work_dir}/area_cache"
     refresh_area_cache(spark, log_path, cache_path, responses_path, cache)
     tagged = profiles.id_list_tags(
         _read_facts(spark, log_path), app_dictionary(_read(spark, dictionary_path)),
         stopword_set(_read(spark, stopwords_path)), _read(spark, cache),
     )
-    writers.write_new_parquet(profiles.profile_store(profiles.sum_tags(tagged, "ids"), "ids"), table_path)
+    writers.write_new_parquet(profiles.sum_tags(tagged, "ids"), f"{work_dir}/profiles")
+    writers.write_new_parquet(profiles.profile_store(_read(spark, f"{work_dir}/profiles"), "ids"), table_path)
 
 
 def unified_profiles(spark: SparkSession, log_path: str, dictionary_path: str, stopwords_path: str,
                      cache_path: str, responses_path: str, work_dir: str, table_path: str) -> DataFrame:
     """The cross-device profile job: components, merged tags, stored maps; returns a preview.
 
-    Intermediate tables (the refreshed cache and the component labels) are
-    written under ``work_dir``, which cuts lineage between the stages.
+    ``work_dir`` receives the refreshed cache and the stored source of everything else: ``components`` with one row per
+    identifier and ``profiles`` with one row per person and tag. ``table_path`` holds the same profiles as a map per
+    person, built from the latter, for readers that look up single persons.
     """
     log = _read_facts(spark, log_path)
     cache = f"{work_dir}/area_cache"
@@ -164,11 +166,15 @@ def unified_profiles(spark: SparkSession, log_path: str, dictionary_path: str, s
         log, app_dictionary(_read(spark, dictionary_path)), stopword_set(_read(spark, stopwords_path)),
         _read(spark, cache),
     )
-    merged = profiles.unified_profiles(tagged, _read(spark, labels))
+    writers.write_new_parquet(profiles.unified_profiles(tagged, _read(spark, labels)), f"{work_dir}/profiles")
+    merged = _read(spark, f"{work_dir}/profiles")
     writers.write_new_parquet(profiles.profile_store(merged, "component"), table_path)
-    stored = _read(spark, table_path)
-    rows = stored.select("component", F.explode("tags").alias("tag", "weight"))
-    return profiles.preview_profiles(rows)
+    return profiles.preview_profiles(merged)
+
+
+def component_lists(spark: SparkSession, labels_path: str, out_path: str) -> None:
+    """The stored component labels, one row per identifier, as a sorted member list per component."""
+    writers.write_new_parquet(identity.component_members(_read(spark, labels_path)), out_path)
 
 
 # ---------------------------------------------------------------- geocoding responses
@@ -194,8 +200,13 @@ def poi_type_lists(spark: SparkSession, responses_path: str) -> DataFrame:
 
 
 def export_audience(spark: SparkSession, store_path: str, labels_path: str, tags: tuple[str, ...], out_path: str) -> None:
-    """Device identifiers of the stored persons with all ``tags``, written as Parquet files to a new path."""
-    merged = _read(spark, store_path).select("component", F.explode("tags").alias("tag", "weight"))
+    """Device identifiers of the stored persons with all ``tags``, written as Parquet files to a new path.
+
+    ``store_path`` holds a row per person and tag, or a map per person.
+    """
+    merged = _read(spark, store_path)
+    if "tags" in merged.columns:
+        merged = merged.select("component", F.explode("tags").alias("tag", "weight"))
     writers.write_new_parquet(profiles.audience(merged, _read(spark, labels_path), tags), out_path)
 
 

@@ -12,6 +12,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 REASONS = ("malformed", "status", "no_regeocode", "no_pois")
+_DUPLICATES = "spark.sql.variant.allowDuplicateKeys"
+#: Text that is a decimal number. A cast alone would also take suffixes as in "1d".
+_NUMBER = r"\A\s*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\s*\z"
 
 
 def _get(v: Column, path: str, kind: str) -> Column:
@@ -37,17 +40,20 @@ def _status_ok(doc: Column) -> Column:
     """True for a number, or numeric text, whose whole part is not 0; ``true`` is no number."""
     s = _get(doc, "$.status", "double")
     boolean = F.schema_of_variant(_get(doc, "$.status", "variant")) == "BOOLEAN"
+    text = _text(doc, "$.status")
     finite = ~F.isnan(s) & (F.abs(s) < F.lit(float("inf")))
-    return F.coalesce(~boolean & finite & (F.abs(s) >= 1), F.lit(False))
+    return F.coalesce(~boolean & (text.isNull() | text.rlike(_NUMBER)) & finite & (F.abs(s) >= 1), F.lit(False))
 
 
 def _whole_document(body: Column) -> Column:
     """The body as a variant when it is exactly one JSON value, else NULL.
 
-    The parser stops after the first value; as the only item of an array it must be all there is.
+    The parser stops after the first value, so the body must be all there is inside an array and
+    inside an object. Text that closes one of them early leaves the other one open.
     """
     items = _get(F.try_parse_json(F.concat(F.lit("["), body, F.lit("]"))), "$", "array<variant>")
-    return F.when(F.size(items) == 1, F.get(items, F.lit(0)))
+    member = F.try_parse_json(F.concat(F.lit('{"body":'), body, F.lit("}")))
+    return F.when((F.size(items) == 1) & member.isNotNull(), F.get(items, F.lit(0)))
 
 
 def parse_responses(responses: DataFrame, body_col: str = "body") -> DataFrame:
@@ -59,9 +65,15 @@ def parse_responses(responses: DataFrame, body_col: str = "body") -> DataFrame:
     ``regeocode.addressComponent.businessAreas``; it is empty unless the
     status is a non-zero number and both enclosing objects have keys.
     """
-    # An object that repeats a key is still complete; the last value counts.
-    responses.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
-    doc = _whole_document(F.col(body_col))
+    # An object that repeats a key is still complete; the last value counts. Spark reads this setting when
+    # it takes the expression in, so the caller's own comes back at once.
+    conf = responses.sparkSession.conf
+    before = conf.get(_DUPLICATES)
+    conf.set(_DUPLICATES, "true")
+    try:
+        parsed = responses.withColumn("_doc", _whole_document(F.col(body_col)))
+    finally:
+        conf.set(_DUPLICATES, before)
     is_obj = _is_object(F.col("_doc"))
     status_ok = _status_ok(F.col("_doc"))
     regeo_ok = _non_empty_object(F.col("_doc"), "$.regeocode")
@@ -82,8 +94,7 @@ def parse_responses(responses: DataFrame, body_col: str = "body") -> DataFrame:
     names = F.transform(F.filter(F.coalesce(raw_areas, F.array().cast("array<variant>")), _is_object), lambda x: _text(x, "$.name"))
     areas = F.when(area_ok, F.filter(names, lambda n: n.isNotNull())).otherwise(F.array().cast("array<string>"))
     return (
-        responses.withColumn("_doc", doc)
-        .withColumn("reason", reason)
+        parsed.withColumn("reason", reason)
         .withColumn("pois", pois)
         .withColumn("areas", areas)
         .drop("_doc")

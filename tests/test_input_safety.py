@@ -25,6 +25,15 @@ def test_keywords_stay_with_their_event(spark, count):
         x["sessionid"]: ["K" + w for w in x["keywords"].split("|") if w not in set(words)] for x in rows}
 
 
+def test_stop_words_have_no_limit(spark):
+    stop = spark.range(150_000).selectExpr("concat('w', id) word").union(spark.createDataFrame([(None,), ("ßeta",)], "word string"))
+    texts = ["w1|alpha|w149999|alpha| w1|w150000", "w12|w13", None, "", "|||", "ßeta|gamma|w7", "ab|longer than eight"]
+    rows = [{"sessionid": str(i), "imei": "1", "keywords": t} for i, t in enumerate(texts * 3)]
+    wanted = [["Kalpha", "Kalpha", "K w1", "Kw150000"], [], [], [], [], ["Kgamma"], []] * 3
+    got = tagging.event_keyword_tags(make_events(spark, rows), stop).collect()
+    assert {int(x.sessionid): x.keyword_tags for x in got} == dict(enumerate(wanted))
+
+
 def test_refreshed_cache_is_read_again(spark, scratch):
     events = make_events(spark, [{"imei": "1", "long": "116.3", "lat": "39.9"}, {"imei": "2", "long": "121.4", "lat": "31.2"}])
     cache = spark.createDataFrame([("zzzzzzzz", "a,,b"), ("yyyyyyyy", "  "), ("xxxxxxxx", None)], "geohash string, areas string")
@@ -44,9 +53,13 @@ def test_every_geocode_document_gets_its_reason(spark):
         '{"status":"1",' + rest: None, '{"status":99999999999999999999,' + rest: None, '{"status":-2,' + rest: None,
         '{"status":"1","status":"1",' + rest: None, '{"status":true,' + rest: "status", '{"status":0.5,' + rest: "status",
         '{"status":"1",' + rest + " junk": "malformed", '{"status":"1",' + rest + "{}": "malformed", "{},{}": "malformed", "": "malformed", "[]": "malformed",
+        '{"status":"1",' + rest + "]": "malformed", '{"status":"1",' + rest + "}": "malformed", '{"status":"1",' + rest + "],[{}": "malformed",
+        '{"status":"1",' + rest + ',"x":{}': "malformed", '{"status":"1",' + rest + "]}": "malformed", '{"status":"1",' + rest + "} x": "malformed",
+        '{"status":"1d",' + rest: "status", '{"status":"NaN",' + rest: "status", '{"status":" 2.5e1 ",' + rest: None, '{"status":"one",' + rest: "status",
     }
     got = parse_responses(spark.createDataFrame([(b,) for b in bodies], "body string")).select("body", "reason").collect()
     assert dict(map(tuple, got)) == bodies
+    assert spark.conf.get("spark.sql.variant.allowDuplicateKeys") == "false"
 
 
 def test_final_line_breaks_are_part_of_a_value(spark):
