@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from adlens.operators import areas, identity, poi, profiles, reports, tagging
+from adlens.operators import areas, identity, journeys, poi, profiles, reach, reports, tagging
 from adlens.operators.incremental import label_changes, merge_increment
 from adlens.plans.parallelism import spread
 from adlens.sinks import writers
@@ -216,6 +216,17 @@ def audit_label_changes(spark: SparkSession, labels_path: str, new_log_path: str
     writers.append_report(changes.select(F.lit(day).alias("day"), "*"), destination)
 
 
+def credited_clicks_report(spark: SparkSession, log_path: str, labels_path: str, destination: str) -> None:
+    """Append the number of credited clicks per ad order to a report table; ``labels_path`` holds the persons' labels."""
+    attributed = journeys.click_attribution(_read_facts(spark, log_path), _read(spark, labels_path))
+    writers.append_report(journeys.credited_clicks(attributed), destination)
+
+
+def store_daily_reach(events: DataFrame, store_path: str) -> None:
+    """Add the daily sketches of new events to the store. Earlier days are not read; late events bring sketches of their own."""
+    reach.daily_reach(events).write.mode("append").parquet(store_path)
+
+
 # ---------------------------------------------------------------- stored profile state
 
 

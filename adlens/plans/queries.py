@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from adlens.operators import areas, identity, keywords, poi, profiles, reports, tagging
+from adlens.operators import areas, identity, journeys, keywords, poi, profiles, reach, reports, spend, tag_sets, tagging
 from adlens.plans import inputs
 from adlens.sources import log_text
 
@@ -365,6 +365,53 @@ def profile_with_place_types(spark: SparkSession, base_dir: str) -> DataFrame:
         events, inputs.dictionary(spark, base_dir), inputs.stopwords(spark, base_dir), [F.col("place_types")])
 
 
+def frequent_tag_sets(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Sets of tags that at least a tenth of all merged persons carry together."""
+    return tag_sets.frequent_tag_sets(unified_profiles(spark, base_dir).checkpoint())
+
+
+# ---------------------------------------------------------------- journeys and trends
+
+
+def _persons(spark: SparkSession, base_dir: str) -> DataFrame:
+    return identity_components(spark, base_dir).checkpoint()
+
+
+def click_attribution(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every click with the impression that its person saw last before it."""
+    return journeys.click_attribution(inputs.events(spark, base_dir), _persons(spark, base_dir))
+
+
+def ordered_paths(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per app, persons who request, see and click an ad in that order within an hour."""
+    return journeys.ordered_paths(inputs.events(spark, base_dir), _persons(spark, base_dir))
+
+
+def device_visits(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Visits of each device that end after 30 idle minutes."""
+    return journeys.device_visits(inputs.events(spark, base_dir, heavy=True))
+
+
+def device_retention(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Devices first seen on a day that come back on each later day."""
+    return journeys.device_retention(inputs.events(spark, base_dir, heavy=True))
+
+
+def reach_any_period(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Estimated devices per advertiser and period of days, from stored daily sketches."""
+    from adlens.plans import jobs
+    from adlens.streaming.jobs import new_run_dir
+
+    store = new_run_dir(spark, "daily_reach")
+    jobs.store_daily_reach(inputs.events(spark, base_dir, heavy=True), store)
+    return reach.reach(spark.read.parquet(store))
+
+
+def spend_spikes(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Hours in which an advertiser spends over three times its recent median."""
+    return spend.spend_spikes(inputs.events(spark, base_dir))
+
+
 # ---------------------------------------------------------------- streaming (run to completion over the table)
 
 
@@ -421,6 +468,15 @@ def stream_hourly_funnel_watermarked(spark: SparkSession, base_dir: str) -> Data
     return spark.read.parquet(f"{run}/out")
 
 
+def stream_click_join(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Clicks matched with impressions of their session while the lines stream in."""
+    from adlens.streaming import jobs as sj
+
+    run = sj.new_run_dir(spark, "stream_click_join")
+    sj.click_join_stream(spark, _table_glob(base_dir, "ad_log_lines"), f"{run}/checkpoint", f"{run}/out").awaitTermination()
+    return sj.click_matches(spark, f"{run}/out")
+
+
 def _latest_day(events: DataFrame) -> tuple[str | None, DataFrame, DataFrame]:
     """The latest well-formed request day, the events of all other rows and those of that day."""
     day = reports.event_day(F.col("requestdate"))

@@ -430,6 +430,56 @@ TOP_TAGS_PER_PROFILE_SQL = (
 )
 
 
+# ------------------------------------------------------------------ journeys and trends
+
+_SECOND = (r"CASE WHEN regexp_full_match(requestdate, '[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}') "
+           "THEN CAST(epoch(TRY_CAST(requestdate AS TIMESTAMP)) AS BIGINT) END")
+_DEVICE_TIMES = f"SELECT *, {_PRIMARY} AS primary_id, {_SECOND} AS t FROM ad_events WHERE {_IDENTIFIED}"
+_PERSON_TIMES = (
+    f"SELECT e.*, c.component, {_SECOND} AS t, row_number() OVER () AS rid FROM (SELECT *, {_IDS}[1] AS first_id FROM ad_events) e "
+    f"LEFT JOIN ({IDENTITY_COMPONENTS_SQL}) c ON e.first_id = c.id"
+)
+DEVICE_VISITS_SQL = (
+    f"WITH e AS (SELECT * FROM ({_DEVICE_TIMES}) WHERE t IS NOT NULL), "
+    "g AS (SELECT *, t - lag(t) OVER (PARTITION BY primary_id ORDER BY t) AS gap FROM e), "
+    "v AS (SELECT *, count_if(gap IS NULL OR gap >= 1800) OVER (PARTITION BY primary_id ORDER BY t) AS visit FROM g) "
+    "SELECT primary_id, min(requestdate) AS visit_start, max(requestdate) AS visit_end, max(t) - min(t) AS seconds, "
+    "CAST(count(*) AS BIGINT) AS events, CAST(count_if(requestmode = 3 AND iseffective = 1) AS BIGINT) AS clicks FROM v GROUP BY primary_id, visit"
+)
+DEVICE_RETENTION_SQL = (
+    f"WITH d AS (SELECT DISTINCT primary_id, CAST(requestdate[:10] AS DATE) AS day FROM ({_DEVICE_TIMES}) WHERE t IS NOT NULL), "
+    "f AS (SELECT *, min(day) OVER (PARTITION BY primary_id) AS first_day FROM d), "
+    "n AS (SELECT first_day, count(DISTINCT primary_id) AS devices FROM f GROUP BY 1) "
+    "SELECT CAST(first_day AS VARCHAR) AS first_day, CAST(day - first_day AS INTEGER) AS days_later, CAST(count(*) AS BIGINT) AS devices, "
+    "count(*) / any_value(n.devices) AS share FROM f JOIN n USING (first_day) GROUP BY 1, 2"
+)
+SPEND_SPIKES_SQL = (
+    f"WITH h AS (SELECT advertisersid, requestdate[:13] AS hour, {_SECOND} // 3600 AS h, {_measures('flat')} FROM ad_events "
+    "GROUP BY 1, 2, 3 HAVING h IS NOT NULL AND ad_spend > 0), "
+    "r AS (SELECT a.advertisersid, a.hour, a.ad_spend AS spend, median(b.ad_spend) AS recent_level FROM h a JOIN h b "
+    "ON a.advertisersid = b.advertisersid AND b.h BETWEEN a.h - 72 AND a.h - 1 GROUP BY ALL HAVING count(*) >= 5) "
+    "SELECT * FROM r WHERE spend > 3 * recent_level"
+)
+CLICK_ATTRIBUTION_SQL = (
+    f"WITH e AS ({_PERSON_TIMES}), m AS (SELECT c.rid, max(row(i.t, i.sessionid, i.adorderid, i.requestdate)) AS best "
+    "FROM e c JOIN e i ON c.component = i.component AND i.t <= c.t WHERE c.requestmode = 3 AND c.iseffective = 1 "
+    "AND i.requestmode = 2 AND i.iseffective = 1 AND i.adorderid <> 0 GROUP BY c.rid) "
+    "SELECT sessionid, requestdate, best[3] AS credited_order, best[2] AS credited_session, best[4] AS credited_date "
+    "FROM e LEFT JOIN m USING (rid) WHERE requestmode = 3 AND iseffective = 1"
+)
+ORDERED_PATHS_SQL = (
+    f"WITH e AS (SELECT * FROM ({_PERSON_TIMES}) WHERE component IS NOT NULL AND t IS NOT NULL), "
+    "r AS (SELECT DISTINCT appid, component, t FROM e WHERE requestmode = 1), "
+    "i AS (SELECT DISTINCT appid, component, t FROM e WHERE requestmode = 2 AND iseffective = 1), "
+    "k AS (SELECT DISTINCT appid, component, t FROM e WHERE requestmode = 3 AND iseffective = 1), "
+    "s AS (SELECT r.appid, r.component, r.t AS asked, i.t AS seen FROM r JOIN i USING (appid, component) WHERE i.t > r.t AND i.t <= r.t + 3600), "
+    "c AS (SELECT s.appid, s.component FROM s JOIN k USING (appid, component) WHERE k.t > s.seen AND k.t <= s.asked + 3600), "
+    "a AS (SELECT appid, component, 1 AS step FROM r UNION ALL SELECT appid, component, 2 FROM s UNION ALL SELECT appid, component, 3 FROM c) "
+    "SELECT appid, CAST(count(DISTINCT component) AS BIGINT) AS requested, CAST(count(DISTINCT component) FILTER (step = 2) AS BIGINT) AS saw, "
+    "CAST(count(DISTINCT component) FILTER (step = 3) AS BIGINT) AS clicked FROM a GROUP BY appid"
+)
+
+
 # ------------------------------------------------------------------ streams: final results over the typed lines
 
 
@@ -445,6 +495,17 @@ STREAM_LOCATION_FUNNEL_SQL = _over_typed_lines(LOCATION_FUNNEL_SQL)
 STREAM_EVENT_TAGS_SQL = _over_typed_lines(EVENT_TAGS_SQL)
 STREAM_PROFILE_BY_PRIMARY_ID_SQL = _over_typed_lines(PROFILE_BY_PRIMARY_ID_SQL)
 STREAM_POI_AREA_COUNTS_SQL = POI_AREA_COUNTS_SQL
+_MATCH_FIELDS = ("sessionid", "adorderid", "requestmode", "requestdate", "iseffective")
+_RECEIVED = (
+    "SELECT received_at, " + ", ".join(f"{_typed(f'f[{i + 1}]', k)} AS {n}" for i, (n, k) in enumerate(AD_LOG_FIELDS) if n in _MATCH_FIELDS)
+    + f" FROM (SELECT received_at, {_FIELDS} AS f FROM ad_log_lines) WHERE len(f) >= 85"
+)
+STREAM_CLICK_JOIN_SQL = (
+    f"WITH e AS (SELECT *, {_SECOND} AS t FROM ({_RECEIVED})), "
+    "n AS (SELECT * FROM e WHERE iseffective = 1 AND floor(epoch(received_at)) - t BETWEEN 0 AND 345600) "
+    "SELECT DISTINCT i.sessionid, i.adorderid, i.requestdate AS impression_date, c.requestdate AS click_date FROM n i JOIN n c "
+    "ON i.sessionid = c.sessionid AND i.requestmode = 2 AND c.requestmode = 3 AND c.t - i.t BETWEEN 0 AND 3600"
+)
 
 
 def by_query() -> dict[str, str]:

@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from adlens.functions.funnel import COUNT_MEASURES, partial_aggs
+from adlens.functions.times import event_second
 from adlens.operators import poi, profiles, tagging
 from adlens.operators.reports import event_hour
 from adlens.schema import AD_LOG_FIELD_COUNT
@@ -218,6 +219,39 @@ def hourly_funnel_stream(spark: SparkSession, source: str, checkpoint: str, out_
     return _start(w, spark, out_path)
 
 
+# ---------------------------------------------------------------- clicks and their impressions
+
+
+def click_join_stream(spark: SparkSession, source: str, checkpoint: str, out_path: str, within: int = 3600, late_days: int = 4,
+                      max_files_per_trigger: int | None = None, available_now: bool = True) -> StreamingQuery:
+    """Append each click with the impressions of its session up to ``within`` seconds before it.
+
+    Either side may arrive first. Lines dated after they were received, or over ``late_days`` earlier, are ignored; so
+    the watermark of that length drops no line that counts, and a line is forgotten once nothing can match it.
+    """
+    lines = read_stream(spark, source, LINE_SCHEMA, max_files_per_trigger)
+    fields = F.col(log_text.FIELDS)
+    typed = log_text.with_fields(lines).where(F.size(fields) >= AD_LOG_FIELD_COUNT).select("received_at", *log_text.typed_columns(fields))
+    age = F.unix_seconds("received_at") - F.col("second")
+    timed = typed.withColumn("second", event_second(F.col("requestdate"))).where(age.between(0, late_days * 86400))
+    timed = timed.where("iseffective = 1").withColumn("at", F.timestamp_seconds("second"))
+    # One row per combination within the watermark, so that repeated deliveries do not fill the state.
+    shown = timed.where("requestmode = 2").select("sessionid", "adorderid", F.col("requestdate").alias("impression_date"), F.col("at").alias("shown_at"))
+    clicked = timed.where("requestmode = 3").select(F.col("sessionid").alias("session"), F.col("requestdate").alias("click_date"), F.col("at").alias("clicked_at"))
+    shown = shown.withWatermark("shown_at", f"{late_days} days").dropDuplicates(["sessionid", "adorderid", "impression_date", "shown_at"])
+    clicked = clicked.withWatermark("clicked_at", f"{late_days} days").dropDuplicates(["session", "click_date", "clicked_at"])
+    near = F.expr(f"session = sessionid and clicked_at >= shown_at and clicked_at <= shown_at + interval {within} seconds")
+    matches = shown.join(clicked, near).select("sessionid", "adorderid", "impression_date", "click_date")
+    w = matches.writeStream.outputMode("append").format("parquet").option("checkpointLocation", checkpoint)
+    w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime="1 minute")
+    return _start(w, spark, out_path)
+
+
+def click_matches(spark: SparkSession, out_path: str) -> DataFrame:
+    """The stored matches, each once."""
+    return spark.read.schema("sessionid string, adorderid int, impression_date string, click_date string").parquet(out_path).distinct()
+
+
 # ---------------------------------------------------------------- run folders
 
 
