@@ -28,10 +28,10 @@ BLOCK = 1024
 
 @dataclass(frozen=True)
 class Limits:
-    """What one sequence may hold."""
+    """What one sequence may hold. By default segments do not bind: a limit on them leaves padding among very short texts."""
 
     tokens: int = 2048
-    segments: int = 512
+    segments: int = 2048
     loss_tokens: int = 2048
 
 

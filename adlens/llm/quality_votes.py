@@ -12,6 +12,7 @@ votes, at most ``3 ** len(RULES)`` rows, before the first iteration.
 from __future__ import annotations
 
 import math
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -162,10 +163,13 @@ def fit_votes(votes: DataFrame, rounds: int = 20, tolerance: float = 1e-4) -> Vo
     return model
 
 
+#: Texts that are too short or repeat themselves too much fail whatever the votes say.
+BASE_FAILED = "n_words < 20 or 100 * n_repeat_words > 30 * n_words"
+
+
 def _judged(measured: DataFrame, model: VoteModel) -> DataFrame:
-    failed = "n_words < 20 or 100 * n_repeat_words > 30 * n_words"
     return (measured.withColumn("p_good", model.p_good(_votes()))
-            .withColumn("base_failed", F.expr(failed))
+            .withColumn("base_failed", F.expr(BASE_FAILED))
             .withColumn("kept", F.expr("not base_failed and p_good >= 0.5")))
 
 
@@ -181,12 +185,18 @@ def judge_quality(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     return _judged(measured, fit_votes(measured.select(_votes().alias("votes"))))
 
 
-def keep_good_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """The rows of ``docs`` without those whose id ``judge_quality`` rejects, with all their columns.
+def keep_good_texts(docs: DataFrame, text_col: str = "text") -> DataFrame:
+    """The rows of ``docs`` that ``judge_quality`` would keep, with all their columns.
 
-    Rows that share an id go together; rows without an id cannot be named and stay.
+    Each row is judged by its own text, whatever its id. The texts are stored once beside their votes; as the
+    posterior depends on the votes alone, the model then only says which combinations go.
     """
-    # Stored before the filter: the optimizer takes minutes to reason about a filter on the posterior.
-    judged = judge_quality(docs, id_col, text_col).select(id_col, "kept").checkpoint()
-    rejected = judged.where("not kept").select(id_col).distinct()
-    return docs.join(rejected, id_col, "left_anti")
+    spark = docs.sparkSession
+    path = f"{ensure_checkpoint_dir(spark)}/votes-{uuid.uuid4()}"
+    measured = docs.select(F.struct("*").alias("row"), measures(F.col(text_col)).alias("m")).select("row", *(f"m.{c}" for c in MEASURES))
+    measured.select("row", _votes().alias("votes"), F.expr(BASE_FAILED).alias("failed")).write.parquet(path)
+    voted = spark.read.parquet(path)
+    model = fit_votes(voted.select("votes"))
+    patterns = voted.select("votes").distinct().select("votes", model.p_good(F.col("votes")).alias("p_good")).checkpoint()
+    good = patterns.where("p_good >= 0.5").select("votes")
+    return voted.where("not failed").join(F.broadcast(good), "votes", "left_semi").select("row.*")

@@ -48,3 +48,12 @@ def test_texts_with_a_single_kind_of_fault_go(spark):
     failed = {i for i, t in enumerate(good) if 100 * counted(t)[4] > 30 * counted(t)[0]}
     assert ids == set(range(300)) - failed
     assert keep_good_texts(docs.limit(0)).collect() == []
+
+
+def test_each_row_is_judged_by_its_own_text(spark):
+    r = random.Random(8)
+    good = [sentences(r, 25) for _ in range(100)]
+    good = [t for t in good if 100 * counted(t)[4] <= 30 * counted(t)[0]]
+    rows = [(i % 3 or None, t, "x", i) for i, t in enumerate([*good, "too short", None])]
+    kept = keep_good_texts(spark.createDataFrame(rows, SCHEMA)).collect()
+    assert Counter(x.text for x in kept) == Counter(good)
