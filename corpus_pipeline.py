@@ -3,6 +3,9 @@
 Each stage reads what the one before it kept. ``run`` writes every stage's result as Parquet
 to a new folder under the session's checkpoint folder, so a lost executor or a failed stage costs no
 earlier stage's work.
+
+Rows count one by one: ids may repeat or be missing, and other columns pass through up to the last stage.
+An empty table gives an empty result at every stage.
 """
 
 from __future__ import annotations
@@ -23,28 +26,28 @@ from adlens.sources.tables import read_table
 
 
 def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents that the quality votes keep."""
+    """Documents that the quality votes keep. Null, empty and very short texts go."""
     return keep_good_texts(docs)
 
 
 def near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each class of near duplicates."""
+    """One document of each class of near duplicates, exact copies and repeated rows included. Texts without words stay."""
     return first_of_each_class(docs)
 
 
 def benchmark_decontamination(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents that hold no benchmark item."""
+    """Documents that hold no benchmark item. Null texts hold none, null items match none."""
     return drop_leaks(docs, read_table(spark, sf_dir, "benchmark"))
 
 
 def secret_scans(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """All documents, with their secrets masked and their lengths brought up to date."""
+    """All documents, with their secrets masked and their lengths brought up to date. Null texts stay null."""
     masked = mask_secrets(docs)
     return masked.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
 
 
 def packing(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Pieces of the documents, with their token ids, placed in training sequences."""
+    """Pieces of the documents, with their token ids, placed in training sequences. A null text is an empty one."""
     return pack_texts(docs, tokenizer_path(BYTE_TOKENIZER))
 
 
