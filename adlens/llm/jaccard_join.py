@@ -44,6 +44,8 @@ RARE_SETS = 16
 HEAVY_SHARE = 0.01
 #: (text, token) entries per bucket: about 60 MB in one task while they are sorted.
 BUCKET_ENTRIES = 500_000
+#: Entries that a task sorts at a time while it reads texts.
+BLOCK_ENTRIES = 500_000
 #: Packed rows that a batch of entries is dealt into at most, up to a million buckets.
 FAN_OUT = 1000
 #: 64-bit words of token parities per set.
@@ -70,23 +72,29 @@ def _vertex(tokens: np.ndarray) -> int:
 
 
 def _set_rows(k: int):
-    """(id, vertex, size) per text, then (null, token, texts) per token frequent in the batch."""
+    """(id, vertex, size) per text, and (null, token, texts) per token frequent in a block of texts."""
+
+    def frequent(sets: dict[int, np.ndarray]) -> pd.DataFrame:
+        tokens, texts = np.unique(np.concatenate(list(sets.values())), return_counts=True)
+        often = texts > max(20, HEAVY_SHARE * len(sets))
+        return pd.DataFrame({"id": pd.array([None] * often.sum(), "Int64"), "vertex": pd.array(tokens[often].view(np.int64), "Int64"),
+                             "size": texts[often], "heavy": True})
 
     def rows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            vertices, sizes, seen = [], [], {}
+            vertices, sizes, seen, held = [], [], {}, 0
             for tokens in shingle_sets(batch["text"], k):
                 vertices.append(_vertex(tokens) if len(tokens) else None)
                 sizes.append(len(tokens))
-                if len(tokens):
-                    seen.setdefault(vertices[-1], tokens)
+                if len(tokens) and vertices[-1] not in seen:
+                    seen[vertices[-1]] = tokens
+                    held += len(tokens)
+                if held > BLOCK_ENTRIES:
+                    yield frequent(seen)
+                    seen, held = {}, 0
             yield pd.DataFrame({"id": batch["id"], "vertex": pd.array(vertices, "Int64"), "size": sizes, "heavy": False})
             if seen:
-                tokens, texts = np.unique(np.concatenate(list(seen.values())), return_counts=True)
-                often = texts > max(100, HEAVY_SHARE * len(seen))
-                yield pd.DataFrame({"id": pd.array([None] * often.sum(), "Int64"),
-                                    "vertex": pd.array(tokens[often].view(np.int64), "Int64"),
-                                    "size": texts[often], "heavy": True})
+                yield frequent(seen)
 
     return rows
 
@@ -159,7 +167,7 @@ def _token_entries(k: int, deal: Deal):
                     sets.append(tokens)
                     vertices.append(v)
                     held += len(tokens)
-                if held > 1_000_000:
+                if held > BLOCK_ENTRIES:
                     yield packed(sets, vertices)
                     sets, vertices, held = [], [], 0
             if sets:
