@@ -12,7 +12,6 @@ votes, at most ``3 ** len(RULES)`` rows, before the first iteration.
 from __future__ import annotations
 
 import math
-import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -140,10 +139,11 @@ class VoteModel:
 def fit_votes(votes: DataFrame, rounds: int = 20, tolerance: float = 1e-4) -> VoteModel:
     """The model that expectation-maximisation finds for the column ``votes``.
 
-    The start counts as a hundredth of the corpus in every round.
+    A column ``texts`` says how many texts a row stands for, else each row is one. The start counts as a hundredth of the corpus in every round.
     """
     ensure_checkpoint_dir(votes.sparkSession)
-    patterns = votes.groupBy("votes").agg(F.count(F.lit(1)).alias("texts")).coalesce(1).checkpoint()
+    texts = F.sum("texts") if "texts" in votes.columns else F.count(F.lit(1))
+    patterns = votes.groupBy("votes").agg(texts.alias("texts")).coalesce(1).checkpoint()
     shares, chances = _start()
     model = VoteModel(shares, chances)
     texts = patterns.agg(F.sum("texts")).first()[0] or 0
@@ -188,15 +188,15 @@ def judge_quality(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
 def keep_good_texts(docs: DataFrame, text_col: str = "text") -> DataFrame:
     """The rows of ``docs`` that ``judge_quality`` would keep, with all their columns.
 
-    Each row is judged by its own text, whatever its id. The texts are stored once beside their votes; as the
-    posterior depends on the votes alone, the model then only says which combinations go.
+    Each row is judged by its own text, whatever its id. The posterior depends on the votes alone, so the
+    model only says which combinations go, and the texts are neither shuffled nor stored.
     """
-    spark = docs.sparkSession
-    path = f"{ensure_checkpoint_dir(spark)}/votes-{uuid.uuid4()}"
-    measured = docs.select(F.struct("*").alias("row"), measures(F.col(text_col)).alias("m")).select("row", *(f"m.{c}" for c in MEASURES))
-    measured.select("row", _votes().alias("votes"), F.expr(BASE_FAILED).alias("failed")).write.parquet(path)
-    voted = spark.read.parquet(path)
-    model = fit_votes(voted.select("votes"))
-    patterns = voted.select("votes").distinct().select("votes", model.p_good(F.col("votes")).alias("p_good")).checkpoint()
-    good = patterns.where("p_good >= 0.5").select("votes")
+    ensure_checkpoint_dir(docs.sparkSession)
+    # As a generator the measures are computed once per text; a filter on a projection would repeat them per rule.
+    counts = F.inline_outer(F.array(measures(F.col(text_col)))).alias("words", "lines", "marks")
+    measured = docs.select(F.struct("*").alias("row"), counts).select("row", *MEASURES)
+    voted = measured.select("row", _votes().alias("votes"), F.expr(BASE_FAILED).alias("failed"))
+    patterns = voted.groupBy("votes").agg(F.count("*").alias("texts")).checkpoint()
+    model = fit_votes(patterns)
+    good = patterns.select("votes", model.p_good(F.col("votes")).alias("p_good")).checkpoint().where("p_good >= 0.5").select("votes")
     return voted.where("not failed").join(F.broadcast(good), "votes", "left_semi").select("row.*")
