@@ -2,6 +2,7 @@
 
 import os
 import random
+import time
 import zlib
 
 import numpy as np
@@ -103,6 +104,30 @@ def test_main_text_keeps_what_stands_beside_a_long_part():
         assert text.startswith("lead A long") and text.endswith("enough. end")
 
 
+def test_main_text_takes_names_as_a_whole():
+    long = "A long paragraph about the river and its many old stone bridges, with words enough."
+    kept = ['section id="social-history"', 'div id="Related-work"', 'section id="share-of-market"', 'div class="notice-period"', 'p class="lead header"']
+    gone = ['p class="advert"', 'div class="adBox wide"', 'div class="cookie-notice"', 'section class="reader-comments"', 'span class="ad"', 'li class="promo"']
+    for tags, words in ((kept, f"{long} inside {long}"), (gone, f"{long} {long}")):
+        for tag in tags:
+            page = f"<body><article><p>{long}</p><{tag}>inside</{tag.split()[0]}><p>{long}</p></article></body>"
+            assert main_text(page) == words, tag
+    assert main_text(f'<article><p class="ad">Buy<p>{long}<ul><li class="ad">Buy<b>!</b><li>one</ul></article>') == f"{long} one"
+    assert main_text(f'<article><span class="ad">Buy <span>now</span> or never</span>{long}</article>') == long
+    assert main_text(f"<head><title>T</title><p>{long}") == long
+
+
+def test_main_text_of_nested_plain_divs():
+    body = "<p>A long paragraph about the river and its many old stone bridges, with words enough.</p>" * 20
+    page = f'<body><nav>Home</nav><div class="page"><div><h1>Title</h1><p>lead</p><div>{body}</div><p>end</p></div><div>Contact</div></div><p>Imprint</p></body>'
+    text = main_text(page)
+    assert text.startswith("Title lead A long") and text.endswith("enough. end")
+    start = time.process_time()
+    assert main_text("<div>x" * 30_000) == " ".join("x" * 30_000)
+    assert main_text("<div>" * 30_000 + body + "</p></b>" * 30_000).startswith("A long")
+    assert time.process_time() - start < 5
+
+
 def test_url_rules_and_model(spark):
     costs = word_costs(WORDS)
     assert split_name("cheappillsonline", costs) == ["cheap", "pills", "online"]
