@@ -3,7 +3,9 @@
 Each rule votes a text bad, good or abstains. The texts' true classes are not known, so
 expectation-maximisation (Dawid and Skene's model) estimates from the votes
 of the whole corpus how often each rule gives each vote on good and on faulty texts. The
-posterior probability of a text being good then replaces "passes every rule".
+posterior probability of a text being good then replaces "passes every rule". At least two rules look
+for every kind of fault: where they agree the text goes, while a rule that speaks up alone turns out
+to be unreliable and is outvoted.
 
 Everything is a DataFrame expression. The corpus is reduced to one row per combination of
 votes, at most ``3 ** len(RULES)`` rows, before the first iteration.
@@ -25,16 +27,20 @@ SYMBOLS = "#*$%&|<>"
 WINDOW = 8
 ABSTAIN, BAD, GOOD = 0, 1, 2
 
-#: name: (measure, bad from, good up to); between the two the rule abstains.
+#: name: (kind of fault, measure, bad from, good up to); between the two the rule abstains.
 RULES = {
-    "symbols": ("n_symbols / greatest(n_words, 1)", 0.2, 0.05),
-    "repeats": ("n_repeat_words / greatest(n_words, 1)", 0.3, 0.25),
-    "capitals": ("n_capitals / greatest(word_chars, 1)", 0.4, 0.15),
-    "exclamations": ("n_exclamations / greatest(n_words, 1)", 0.3, 0.1),
-    "same_lines": ("n_dup_lines / greatest(n_lines, 1)", 0.5, 0.4),
-    "long_words": ("word_chars / greatest(n_words, 1)", 14.0, 9.0),
-    "few_sentences": ("1 - n_stops / greatest(n_words, 1)", 0.995, 0.97),
+    "symbols": ("markup", "n_symbols / greatest(n_words, 1)", 0.2, 0.05),
+    "symbol_places": ("markup", "n_symbol_places / greatest(n_words, 1)", 0.15, 0.05),
+    "repeats": ("repetition", "n_repeat_words / greatest(n_words, 1)", 0.2, 0.1),
+    "stutter": ("repetition", "n_stutters / greatest(n_words, 1)", 0.2, 0.05),
+    "few_words": ("repetition", "-n_distinct / sqrt(greatest(n_words, 1))", -2.2, -3.0),
+    "same_lines": ("repetition", "n_dup_lines / greatest(n_lines, 1)", 0.3, 0.1),
+    "capitals": ("shouting", "n_capitals / greatest(word_chars, 1)", 0.4, 0.15),
+    "exclamations": ("shouting", "n_exclamations / greatest(n_words, 1)", 0.3, 0.1),
+    "long_words": ("no prose", "word_chars / greatest(n_words, 1)", 14.0, 9.0),
+    "few_sentences": ("no prose", "1 - n_stops / greatest(n_words, 1)", 0.995, 0.97),
 }
+KINDS = list(dict.fromkeys(kind for kind, *_ in RULES.values()))
 
 
 def _let(value: Column, body) -> Column:
@@ -76,48 +82,57 @@ def measures(text: Column) -> Column:
     def of_words(words: Column) -> list[Column]:
         return [F.size(words).cast("long").alias("n_words"),
                 F.length(F.array_join(words, "")).cast("long").alias("word_chars"),
-                _repeat_words(words).alias("n_repeat_words")]
+                _repeat_words(words).alias("n_repeat_words"),
+                F.size(F.array_distinct(words)).cast("long").alias("n_distinct"),
+                F.size(F.filter(words, lambda w, i: w == F.get(words, i + 1))).cast("long").alias("n_stutters")]
 
     def of_lines(lines: Column) -> list[Column]:
         return [F.size(lines).cast("long").alias("n_lines"),
                 (F.size(lines) - F.size(F.array_distinct(lines))).cast("long").alias("n_dup_lines")]
 
+    def of_symbols(runs: Column) -> list[Column]:
+        return [F.length(F.replace(runs, F.lit(" "), F.lit(""))).cast("long").alias("n_symbols"),
+                F.size(F.array_remove(F.split(runs, " "), "")).cast("long").alias("n_symbol_places")]
+
     def of_marks(marks: Column) -> list[Column]:
-        counts = {"n_symbols": SYMBOLS, "n_exclamations": "!", "n_stops": ".!?", "n_capitals": r"\p{Lu}"}
+        counts = {"n_exclamations": "!", "n_stops": ".!?", "n_capitals": r"\p{Lu}"}
         return [F.length(without(marks, c)).cast("long").alias(n) for n, c in counts.items()]
 
     parts = {
         "words": _let(F.array_remove(F.split(text, SPACE), ""), lambda x: F.struct(*of_words(x))),
         "lines": _let(F.filter(F.split(text, "\n"), lambda x: x.rlike(r"[^\x20\x09-\x0D]")), lambda x: F.struct(*of_lines(x))),
-        "marks": _let(without(text, r"\p{Lu}.!?" + SYMBOLS), lambda x: F.struct(*of_marks(x))),
+        "symbols": _let(F.regexp_replace(text, f"[^{SYMBOLS}]+", " "), lambda x: F.struct(*of_symbols(x))),
+        "marks": _let(without(text, r"\p{Lu}.!?"), lambda x: F.struct(*of_marks(x))),
     }
     return F.struct(*(c.alias(n) for n, c in parts.items()))
 
 
-MEASURES = ["words.*", "lines.*", "marks.*"]
+MEASURES = ["words.*", "lines.*", "symbols.*", "marks.*"]
 
 
 def _votes() -> Column:
     """One vote per rule from the measures; every rule abstains on a text without words."""
     return F.array(*(
         F.when(F.expr(f"n_words > 0 and {m} >= {bad}"), BAD).when(F.expr(f"n_words > 0 and {m} <= {good}"), GOOD)
-        .otherwise(ABSTAIN) for m, bad, good in RULES.values()))
+        .otherwise(ABSTAIN) for _, m, bad, good in RULES.values()))
 
 
 def _start() -> tuple[list[float], list[list[float]]]:
-    """Shares of the classes (good first, then one per rule) and their chances of each vote."""
-    n = len(RULES)
-    usual, fault = [0.097, 0.003, 0.9], [0.2, 0.7, 0.1]
-    votes = [[p for rule in range(n) for p in (fault if rule == kind else usual)] for kind in range(-1, n)]
-    return [0.9, *[0.1 / n] * n], votes
+    """Shares of the classes (good first, then one per kind of fault) and their chances of each vote.
+
+    With these chances one bad vote leaves a text good and two about the same kind of fault do not.
+    """
+    usual, fault = [0.07, 0.03, 0.9], [0.2, 0.6, 0.2]
+    votes = [[p for kind, *_ in RULES.values() for p in (fault if kind == of else usual)] for of in [None, *KINDS]]
+    return [0.9, *[0.1 / len(KINDS)] * len(KINDS)], votes
 
 
 @dataclass(frozen=True)
 class VoteModel:
     """Shares of good texts and of each kind of fault, and each rule's chance of each vote on them.
 
-    ``chances[kind][3 * rule + vote]``; kind 0 are the good texts, kind ``i`` those with the
-    fault that rule ``i`` looks for. One class for all bad texts would take the most
+    ``chances[kind][3 * rule + vote]``; kind 0 are the good texts, the others those with
+    the fault ``KINDS[kind - 1]``. One class for all bad texts would take the most
     common fault for itself and count the texts with other faults as good.
     """
 
@@ -193,7 +208,7 @@ def keep_good_texts(docs: DataFrame, text_col: str = "text") -> DataFrame:
     """
     ensure_checkpoint_dir(docs.sparkSession)
     # As a generator the measures are computed once per text; a filter on a projection would repeat them per rule.
-    counts = F.inline_outer(F.array(measures(F.col(text_col)))).alias("words", "lines", "marks")
+    counts = F.inline_outer(F.array(measures(F.col(text_col)))).alias("words", "lines", "symbols", "marks")
     measured = docs.select(F.struct("*").alias("row"), counts).select("row", *MEASURES)
     voted = measured.select("row", _votes().alias("votes"), F.expr(BASE_FAILED).alias("failed"))
     patterns = voted.groupBy("votes").agg(F.count("*").alias("texts")).checkpoint()

@@ -1,10 +1,13 @@
 """Quality counts against plain Python, and the verdicts of the estimated vote model."""
 
+import math
 import random
 import re
 from collections import Counter
 
-from adlens.llm.quality_votes import judge_quality, keep_good_texts
+from pyspark.sql import functions as F
+
+from adlens.llm.quality_votes import BAD, GOOD, KINDS, RULES, fit_votes, judge_quality, keep_good_texts
 
 SCHEMA = "doc_id long, text string, n_words string, row int"
 COUNTS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
@@ -57,3 +60,44 @@ def test_each_row_is_judged_by_its_own_text(spark):
     rows = [(i % 3 or None, t, "x", i) for i, t in enumerate([*good, "too short", None])]
     kept = keep_good_texts(spark.createDataFrame(rows, SCHEMA)).collect()
     assert Counter(x.text for x in kept) == Counter(good)
+
+
+def fitted(patterns, rounds=20):
+    """Chance of being good per vote pattern, by the same estimate in plain Python."""
+    usual, fault = [0.07, 0.03, 0.9], [0.2, 0.6, 0.2]
+    start = [[fault if kind == of else usual for kind, *_ in RULES.values()] for of in [None, *KINDS]]
+    first = [0.9, *[0.1 / len(KINDS)] * len(KINDS)]
+    shares, chances, held = first, start, 0.01 * sum(patterns.values())
+
+    def posterior(votes):
+        weights = [s * math.prod(c[v] for c, v in zip(row, votes)) for s, row in zip(shares, chances)]
+        return [w / sum(weights) for w in weights]
+
+    for _ in range(rounds):
+        total = [held * s for s in first]
+        given = [[[held * s * p for p in c] for c in row] for s, row in zip(first, start)]
+        for votes, n in patterns.items():
+            for kind, p in enumerate(posterior(votes)):
+                total[kind] += n * p
+                for rule, vote in enumerate(votes):
+                    given[kind][rule][vote] += n * p
+        before = shares[0]
+        shares, chances = [t / sum(total) for t in total], [[[x / t for x in c] for c in row] for row, t in zip(given, total)]
+        if abs(before - shares[0]) < 1e-4:
+            break
+    return {votes: posterior(votes)[0] for votes in patterns}
+
+
+def test_a_rule_that_fires_at_random_is_outvoted(spark):
+    # Made-up votes: a tenth of the texts have a fault that all rules for it see; one rule also fires on a fifth of all texts.
+    r = random.Random(9)
+    kinds = [kind for kind, *_ in RULES.values()]
+    for noisy in (0, len(RULES) - 1):
+        faults = [r.choice(KINDS) if r.random() < 0.1 else None for _ in range(4000)]
+        votes = [tuple(BAD if k == fault or (i == noisy and r.random() < 0.2) else GOOD for i, k in enumerate(kinds)) for fault in faults]
+        patterns = Counter(votes)
+        rows = spark.createDataFrame([(list(v), n) for v, n in patterns.items()], "votes array<int>, texts long")
+        got = {tuple(x.votes): x.p for x in rows.select("votes", fit_votes(rows).p_good(F.col("votes")).alias("p")).collect()}
+        want = fitted(patterns)
+        assert all(abs(got[v] - want[v]) < 1e-6 for v in patterns)
+        assert all((got[v] >= 0.5) == (fault is None) for v, fault in zip(votes, faults))
