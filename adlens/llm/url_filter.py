@@ -3,8 +3,9 @@
 Hosts often join words (``cheappills``). A unigram model splits them with the Viterbi algorithm; its word
 costs follow Zipf's law from the order of a public tokenizer's vocabulary, which lists frequent words
 first. A multinomial naive Bayes model then scores the words of host and path. It learns its
-counts from all URLs; those whose host contains a word of a seed list are the examples to block. Both
-classes start with the same odds, since examples to block are few.
+counts from all URLs; those whose host contains a word of a seed list are the examples to block. The seed
+words themselves are left out of the counts and have a fixed weight, so the model learns what else tells such URLs
+apart. Smoothing goes by shares, so verdicts do not depend on how many URLs there are.
 """
 
 from __future__ import annotations
@@ -23,6 +24,10 @@ from pyspark.sql import functions as F
 
 #: Host words whose URLs serve as examples to block.
 SEEDS = frozenset(["ads", "adult", "bets", "betting", "casino", "gambling", "loans", "pills", "poker", "porn", "sex", "slots", "spam", "tracker", "track", "viagra", "xxx"])
+#: Log odds for "block" of each seed word in a host, and of a URL about which no word tells anything.
+SEED_WEIGHT, START = math.log(1000), math.log(0.05 / 0.95)
+#: Weight of the shares among all URLs in the shares of each class.
+SMOOTHING = 0.1
 #: Hashed features of the Bayes model; their number bounds its size.
 FEATURES = 1 << 16
 LONGEST_WORD = 24
@@ -60,11 +65,26 @@ class UrlWords:
         self.host_words = lru_cache(maxsize=100_000)(
             lambda host: tuple(w for name in re.findall(r"[a-z]+", host) for w in split_name(name, costs)))
 
-    def features(self, host: str, path: str) -> tuple[list[int], bool]:
-        """Hashed words of host and path, and whether the host has a seed word."""
+    def features(self, host: str, path: str) -> tuple[list[int], int]:
+        """Hashed words of host and path without ``www`` and seed words, and the number of seed words in the host."""
         words = self.host_words(host)
-        parts = ["h:" + w for w in words] + ["p:" + re.sub(r"\d+", "0", w) for w in re.findall(r"\w+", path.lower())]
-        return [zlib.crc32(p.encode("utf-8", "replace")) % FEATURES for p in parts], not SEEDS.isdisjoint(words)
+        parts = ["h:" + w for w in words if w not in SEEDS and w != "www"] + ["p:" + re.sub(r"\d+", "0", w) for w in re.findall(r"\w+", path.lower())]
+        return [zlib.crc32(p.encode("utf-8", "replace")) % FEATURES for p in parts], sum(w in SEEDS for w in words)
+
+
+def word_weights(counts: np.ndarray) -> np.ndarray:
+    """Log odds for "block" per feature, from its counts in URLs to allow and to block.
+
+    Without examples of both classes, and for features never seen, the weight is 0.
+    """
+    totals = counts.sum(1, keepdims=True)
+    if not totals.all():
+        return np.zeros(counts.shape[1])
+    seen = counts.sum(0) > 0
+    shares = counts[:, seen] / totals + SMOOTHING * counts[:, seen].sum(0) / totals.sum()
+    weights = np.zeros(counts.shape[1])
+    weights[seen] = np.log(shares[1] / shares[0])
+    return weights
 
 
 def url_parts(url: Column) -> tuple[Column, Column]:
@@ -100,8 +120,8 @@ def judge_urls(pages: DataFrame, rules: dict[str, str], tokenizer: str, id_col:
         words, sums = UrlWords(sent.value), np.zeros((2, FEATURES), np.int64)
         for batch in batches:
             for h, p in zip(batch["host"], batch["path"]):
-                features, seeded = words.features(h, p)
-                np.add.at(sums[int(seeded)], features, 1)
+                features, seeds = words.features(h, p)
+                np.add.at(sums[int(seeds > 0)], features, 1)
         used = np.flatnonzero(sums.sum(0))
         yield pd.DataFrame({"feature": used, "allow": sums[0, used], "block": sums[1, used]})
 
@@ -110,15 +130,14 @@ def judge_urls(pages: DataFrame, rules: dict[str, str], tokenizer: str, id_col:
     table = np.zeros((2, FEATURES))
     for feature, allow, block in learned:
         table[:, feature] = allow, block
-    table += 0.1
-    weights = np.log(table[1] / table[1].sum()) - np.log(table[0] / table[0].sum())
-    model = pages.sparkSession.sparkContext.broadcast(weights)
+    model = pages.sparkSession.sparkContext.broadcast(word_weights(table))
 
     @F.pandas_udf("double")
     def p_block(batches: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.Series]:
         words = UrlWords(sent.value)
         for hosts, paths in batches:
-            odds = [model.value[words.features(h, p)[0]].sum() for h, p in zip(hosts, paths)]
+            found = [words.features(h, p) for h, p in zip(hosts, paths)]
+            odds = [START + SEED_WEIGHT * seeds + model.value[features].sum() for features, seeds in found]
             yield pd.Series(1 / (1 + np.exp(-np.clip(np.array(odds, float), -500, 500))))
 
     rule = fitting_rule(F.col("host"), F.col("path"), rules)

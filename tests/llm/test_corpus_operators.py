@@ -1,9 +1,12 @@
 """Sharding, resampling, token counts, main text and URL verdicts on small made-up rows."""
 
+import math
 import os
 import random
+import re
 import time
 import zlib
+from collections import Counter
 
 import numpy as np
 from pyspark.sql import functions as F
@@ -143,3 +146,31 @@ def test_url_rules_and_model(spark):
     assert got[7].verdict == "block" and got[8].verdict == "allow"
     assert judge_urls(pages.limit(0), rules, WORDS).count() == 0
     assert np.isfinite([x.p_block for x in got.values()]).all()
+
+
+def test_url_scores_match_plain_python_at_every_size(spark):
+    # Made-up hosts: "jackpot" only goes with seed words, the other words go with anything.
+    costs, r = word_costs(WORDS), random.Random(4)
+    words = ["house", "river", "garden", "music", "world", "green"]
+    hosts = [f"casino{r.choice(words)}jackpot.net" for _ in range(30)] + [f"{r.choice(words)}{r.choice(words)}.net" for _ in range(300)]
+    urls = [f"http://{h}/en/{i}" for i, h in enumerate([*hosts, "greenjackpot.net", "windowschool.net"])]
+    counts, seen = {True: Counter(), False: Counter()}, []
+    for url in urls:
+        host, path = url[7:].split("/", 1)
+        names = [w for part in re.findall("[a-z]+", host) for w in split_name(part, costs)]
+        others = ["h:" + w for w in names if w != "casino"] + ["p:" + re.sub(r"\d+", "0", w) for w in path.split("/")]
+        counts["casino" in names].update(others)
+        seen.append((names.count("casino"), others))
+    total = {c: sum(n.values()) for c, n in counts.items()}
+
+    def weight(word):
+        share = 0.1 * (counts[True][word] + counts[False][word]) / sum(total.values())
+        return math.log((counts[True][word] / total[True] + share) / (counts[False][word] / total[False] + share))
+
+    want = [1 / (1 + math.exp(-(math.log(0.05 / 0.95) + math.log(1000) * seeds + sum(map(weight, others))))) for seeds, others in seen]
+    assert [p > 0.5 for p in want] == [True] * 30 + [False] * 300 + [True, False]
+    for copies in (1, 100):
+        pages = spark.createDataFrame(list(enumerate(urls)) * copies, "page_id long, url string")
+        got = judge_urls(pages, {}, WORDS).distinct().collect()
+        assert len(got) == len(urls) and all(abs(x.p_block - want[x.page_id]) < 1e-9 for x in got)
+        assert all((x.verdict == "block") == (want[x.page_id] > 0.5) for x in got)
