@@ -61,8 +61,9 @@ def resample(docs: DataFrame, labels: DataFrame, share: float | None = None, see
 
     ``labels`` names the target texts: rows with a known id where ``target`` holds. ``share`` is the share
     of rows to draw; by default it is the share of target texts among the labelled ones. Rows that tie with the
-    last one drawn are drawn too, so repeated rows stay together. Null and empty texts have
-    weight 1. Without target texts all weights are 1. Null ids are allowed and other columns ignored.
+    last one drawn are drawn too, so repeated rows stay together. Texts without words,
+    null ones included, have no weight and are only drawn with a share of 1, which draws every row. Without target
+    texts all weights are 1. Null ids are allowed and other columns ignored.
     """
     spark = docs.sparkSession
     ensure_checkpoint_dir(spark)
@@ -91,13 +92,19 @@ def resample(docs: DataFrame, labels: DataFrame, share: float | None = None, see
 
     def weighed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            sums = np.zeros(len(batch))
+            sums, used = np.zeros(len(batch)), np.zeros(len(batch), np.int64)
             for owner, feature in _features(batch["text"]):
                 sums += np.bincount(owner, weights.value[feature], len(batch))
-            yield pd.DataFrame({"id": batch["id"], "log_weight": sums})
+                used += np.bincount(owner, minlength=len(batch))
+            yield pd.DataFrame({"id": batch["id"], "log_weight": pd.Series(sums).where(used > 0)})
 
     uniform = (F.pmod(F.xxhash64("id", F.lit(seed)), F.lit(1 << 52)) + 0.5) / float(1 << 52)
-    scores = texts.mapInPandas(weighed, "id long, log_weight double").withColumn("score", F.col("log_weight") - F.log(-F.log(uniform))).checkpoint()
-    k = round(share * scores.count())
-    drawn = scores.where(F.col("score") >= _kth_largest(scores, k)) if k else scores.limit(0)
+    weighted = texts.mapInPandas(weighed, "id long, log_weight double").withColumn("log_weight", F.expr("nullif(log_weight, double('NaN'))"))
+    scores = weighted.withColumn("score", F.col("log_weight") - F.log(-F.log(uniform))).checkpoint()
+    k = round(share * scores.where("score is not null").count())
+    drawn = scores.limit(0)
+    if share >= 1:
+        drawn = scores
+    elif k:
+        drawn = scores.where(F.col("score") >= _kth_largest(scores.where("score is not null"), k))
     return drawn.select(F.col("id").alias(id_col), "log_weight", "score")

@@ -2,8 +2,9 @@
 
 Keys (text hashes, so copies are neighbours) are sampled in proportion to the texts' sizes;
 quantiles of the sample split the key space into many ranges of similar size. A range that
-turns out overfull is subdivided, first by text and, where copies of one text fill it, by
-row. Shards are then unions of ranges, so exact range sizes give nearly equal shards.
+turns out overfull is subdivided by text. A text whose copies would fill a range of their own is taken out
+and cut by row, so that no task has to number all copies; its parts still go to one shard if they
+fit there. Shards are then unions of ranges, so exact range sizes give nearly equal shards.
 """
 
 from __future__ import annotations
@@ -12,7 +13,7 @@ import heapq
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from adlens.session import ensure_checkpoint_dir
@@ -29,21 +30,46 @@ def _weighted_sample(rows: DataFrame, total: int) -> np.ndarray:
     return np.sort(np.array([r[0] for r in picked], np.int64))
 
 
-def _subdivided(rows: DataFrame, column: str, by: str, target: float) -> DataFrame:
-    """Add ``column``: the part of an overfull range that a row falls in, dealt by a hash of ``by``."""
-    cells = [c for c in ("range", "text_part") if c in rows.columns]
-    full = rows.groupBy(*cells).agg(F.sum("size").alias("bytes")).where(F.col("bytes") > 1.5 * target)
-    # At most as many ranges as the total holds targets can be overfull.
-    parts = F.broadcast(full.select(*cells, F.ceil(F.col("bytes") / target).alias("parts")))
-    part = F.pmod(F.xxhash64(by, F.lit(column)), F.coalesce("parts", F.lit(1))).cast("int")
-    return rows.join(parts, cells, "left").withColumn(column, part).drop("parts")
+def _overfull(rows: DataFrame, by: str, limit: float, target: float, parts: str) -> DataFrame:
+    """Values of ``by`` whose rows exceed ``limit`` bytes, and into how many ``parts`` to cut them.
+
+    There are at most as many as the total holds limits, so the result can be broadcast.
+    """
+    sizes = rows.groupBy(by).agg(F.sum("size").alias("bytes")).where(F.col("bytes") > limit)
+    return F.broadcast(sizes.select(by, F.ceil(F.col("bytes") / target).alias(parts)))
+
+
+def _deal(cells: list[Row], shards: int) -> list[tuple]:
+    """(range, text, part, shard, first slot) per cell: the largest first, each to the emptiest shard.
+
+    The cells of one text stay together unless that would overfill the shard.
+    """
+    texts: dict[tuple, list[Row]] = {}
+    for c in cells:
+        texts.setdefault((c.text,) if c.range < 0 else (c.range, c.part), []).append(c)
+    waiting = [(-sum(c.bytes for c in group), tuple(group[0][:3]), group) for group in texts.values()]
+    heapq.heapify(waiting)
+    full = -sum(w[0] for w in waiting) / shards
+    loads, dealt = [(0, shard, 0) for shard in range(shards)], []
+    while waiting:
+        size, _, group = heapq.heappop(waiting)
+        if len(group) > 1 and loads[0][0] - size > full:
+            for c in group:
+                heapq.heappush(waiting, (-c.bytes, tuple(c[:3]), [c]))
+            continue
+        load, shard, count = heapq.heappop(loads)
+        for c in group:
+            dealt.append((*c[:3], shard, count))
+            count += c.rows
+        heapq.heappush(loads, (load - size, shard, count))
+    return dealt
 
 
 def shard_documents(docs: DataFrame, shards: int = 16, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """(id, size, text_crc32, shard, slot) per row of ``docs``.
 
     ``size`` is the text's UTF-8 bytes plus one; ``slot`` counts a shard's rows from 0 without
-    gaps. Null texts count as empty, repeated rows are dealt each, null ids stay null, other
+    gaps. Copies of a text share a shard unless they would overfill it. Null texts count as empty, repeated rows are dealt each, null ids stay null, other
     columns are ignored, and an empty table gives an empty result.
     """
     ensure_checkpoint_dir(docs.sparkSession)
@@ -61,18 +87,16 @@ def shard_documents(docs: DataFrame, shards: int = 16, id_col: str = "doc_id", t
         return pd.Series(np.searchsorted(splitters, keys.to_numpy(), "right").astype(np.int32))
 
     target = total / ranges
-    rows = rows.withColumn("range", range_of("key"))
-    rows = _subdivided(rows, "text_part", "key", target)
-    rows = _subdivided(rows, "row_part", "row", target).checkpoint()
-    cell = ["range", "text_part", "row_part"]
+    rows = rows.join(_overfull(rows, "key", target, target, "text_parts"), "key", "left")
+    large = F.col("text_parts").isNotNull()
+    rows = rows.withColumn("range", F.when(large, -1).otherwise(range_of("key"))).withColumn("text", F.when(large, F.col("key")).otherwise(0))
+    rows = rows.join(_overfull(rows.where("range >= 0"), "range", 1.5 * target, target, "range_parts"), "range", "left")
+    dealt_by = F.xxhash64(F.when(large, F.col("row")).otherwise(F.col("key")), F.lit("part"))
+    part = F.pmod(dealt_by, F.coalesce("text_parts", "range_parts", F.lit(1))).cast("int")
+    cell = ["range", "text", "part"]
+    rows = rows.select("id", "size", "text_crc32", "key", "row", "range", "text", part.alias("part")).checkpoint()
     sizes = rows.groupBy(*cell).agg(F.sum("size").alias("bytes"), F.count(F.lit(1)).alias("rows")).collect()
-    loads = [(0, shard, 0) for shard in range(shards)]
-    dealt = []
-    for r in sorted(sizes, key=lambda r: (-r.bytes, *r[:3])):
-        load, shard, count = heapq.heappop(loads)
-        dealt.append((*r[:3], shard, count))
-        heapq.heappush(loads, (load + r.bytes, shard, count + r.rows))
-    places = docs.sparkSession.createDataFrame(dealt, "range int, text_part int, row_part int, shard int, first long")
+    places = docs.sparkSession.createDataFrame(_deal(sizes, shards), "range int, text long, part int, shard int, first long")
     slot = F.col("first") + F.row_number().over(Window.partitionBy(*cell).orderBy("key", "row")) - 1
     return rows.join(F.broadcast(places), cell).select(
         F.col("id").alias(id_col), "size", "text_crc32", "shard", slot.cast("long").alias("slot"))

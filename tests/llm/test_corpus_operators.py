@@ -39,6 +39,41 @@ def test_shards_have_equal_bytes_and_gapless_slots(spark):
     assert shard_documents(docs.limit(0)).collect() == []
 
 
+def test_copies_share_a_shard_while_they_fit(spark):
+    r = random.Random(7)
+    groups = {f"text {g} " * r.randint(1, 60): r.choice([1, 2, 3, 40]) for g in range(900)} | {"many copies": 4000, "too many copies " * 9: 12000}
+    texts = [t for t, n in groups.items() for _ in range(n)]
+    rows = shard_documents(spark.createDataFrame([(i, t, "a", 0) for i, t in enumerate(texts)], SCHEMA), 8).collect()
+    places, loads, slots = {}, Counter(), {}
+    for row in rows:
+        places.setdefault(texts[row.doc_id], set()).add(row.shard)
+        loads[row.shard] += row.size
+        slots.setdefault(row.shard, []).append(row.slot)
+    assert [t for t, shards in places.items() if len(shards) > 1] == ["too many copies " * 9]
+    assert max(loads.values()) <= 1.02 * min(loads.values())
+    assert all(sorted(s) == list(range(len(s))) for s in slots.values())
+
+
+def test_resampling_draws_by_weight_and_noise(spark):
+    r = random.Random(12)
+    texts = {i: " ".join(r.choices(["river", "stone", "bridge"] if i % 3 else ["win", "cash", "stone"], k=r.randint(1, 6))) for i in range(300)}
+    texts |= {i: r.choice([None, "", " \n"]) for i in range(300, 400)}
+    docs = spark.createDataFrame([(i, t, "x", 1) for i, t in texts.items()], SCHEMA)
+    labels = spark.createDataFrame([(i, int(i % 3 > 0), 0) for i in range(90)], "doc_id long, quality int, toxic int")
+    used = {i: [*t.split(), *zip(t.split(), t.split()[1:])] for i, t in texts.items() if t and t.split()}
+    every, target = Counter(), Counter()
+    for i, features in used.items():
+        every.update(features)
+        target.update(features if i < 90 and i % 3 else [])
+    sums = [sum(n.values()) + (1 << 16) for n in (target, every)]
+    weights = {i: sum(math.log((target[f] + 1) / sums[0]) - math.log((every[f] + 1) / sums[1]) for f in features) for i, features in used.items()}
+    hashes = docs.select("doc_id", F.pmod(F.xxhash64("doc_id", F.lit(1)), F.lit(1 << 52)).alias("h")).collect()
+    scores = {x.doc_id: weights[x.doc_id] - math.log(-math.log((x.h + 0.5) / (1 << 52))) for x in hashes if x.doc_id in weights}
+    got = {x.doc_id: x for x in resample(docs, labels, share=0.4).collect()}
+    assert set(got) == set(sorted(scores, key=scores.get, reverse=True)[: round(0.4 * len(scores))])
+    assert all(abs(x.log_weight - weights[i]) < 1e-9 and abs(x.score - scores[i]) < 1e-9 for i, x in got.items())
+
+
 def test_resampling_prefers_target_like_texts(spark):
     r = random.Random(2)
     good, bad = ["river", "stone", "old", "bridge", "green"], ["win", "cash", "now", "click", "stone"]
