@@ -96,6 +96,28 @@ def with_geohash(df: DataFrame, lat: str, long: str, out: str = "geohash", where
     return staged.drop("_gh_ok", "_gh_lon", "_gh_lat", "_gh_ex", "_gh_ey", "_gh_x", "_gh_y", "_gh_h")
 
 
+def _centre(h: Column, first_bit: int, low: float, span: float) -> Column:
+    """Middle of the grid cell whose index stands in every second bit of ``h``."""
+    index = F.lit(0).cast("long")
+    for i in range(BITS):
+        index = index + F.shiftleft(F.shiftright(h, 2 * i + first_bit).bitwiseAND(F.lit(1)), i)
+    return F.lit(low) + (index + F.lit(0.5)) * F.lit(span / CELLS)
+
+
+def with_cell_centre(df: DataFrame, cell: str = "geohash", lat: str = "cell_lat", long: str = "cell_long") -> DataFrame:
+    """Add the centre of an 8-character geohash in degrees, NULL where ``cell`` is no such geohash."""
+    h = F.lit(0).cast("long")
+    for i in range(8):
+        digit = F.position(F.substring(F.col(cell), i + 1, 1), F.lit(GEOHASH_ALPHABET)) - 1
+        h = h + F.shiftleft(digit.cast("long"), 35 - 5 * i)
+    staged = df.withColumn("_gh_h", F.when(F.col(cell).rlike(rf"^[{GEOHASH_ALPHABET}]{{8}}\z"), h))
+    return (
+        staged.withColumn(long, _centre(F.col("_gh_h"), 1, -180.0, 360.0))
+        .withColumn(lat, _centre(F.col("_gh_h"), 0, -90.0, 180.0))
+        .drop("_gh_h")
+    )
+
+
 def in_service_box(long: Column, lat: Column) -> Column:
     return F.coalesce(
         long.between(LONG_MIN, LONG_MAX) & lat.between(LAT_MIN, LAT_MAX), F.lit(False)

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from adlens.operators import areas, identity, journeys, poi, profiles, reach, reports, tagging
+from adlens.operators import areas, click_rates, identity, journeys, poi, profiles, reach, reports, tagging
 from adlens.operators.incremental import label_changes, merge_increment
 from adlens.plans.parallelism import spread
 from adlens.sinks import writers
@@ -227,6 +227,11 @@ def store_daily_reach(events: DataFrame, store_path: str) -> None:
     reach.daily_reach(events).write.mode("append").parquet(store_path)
 
 
+def learn_click_rates(events: DataFrame, before: str | None, model_path: str) -> None:
+    """Learn how likely clicks are from the days before ``before`` and store the rates for scoring."""
+    writers.write_new_parquet(click_rates.click_rates(events, before), model_path)
+
+
 # ---------------------------------------------------------------- stored profile state
 
 

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from adlens.operators import areas, identity, journeys, keywords, poi, profiles, reach, reports, spend, tag_sets, tagging
+from adlens.operators import areas, click_rates, identity, journeys, keywords, nearest_areas, poi, profiles, reach, reports, spend, tag_sets, tagging
 from adlens.plans import inputs
 from adlens.sources import log_text
 
@@ -205,6 +205,11 @@ def refresh_area_cache(spark: SparkSession, base_dir: str) -> DataFrame:
     )
 
 
+def nearest_answered_cell(spark: SparkSession, base_dir: str) -> DataFrame:
+    """For event cells without business areas, those of the nearest cell within 2 km that has some."""
+    return nearest_areas.nearest_answered_cell(inputs.events(spark, base_dir), refresh_area_cache(spark, base_dir))
+
+
 def event_business_area_tags(spark: SparkSession, base_dir: str) -> DataFrame:
     return areas.event_business_area_tags(inputs.events(spark, base_dir, heavy=True), inputs.area_cache(spark, base_dir))
 
@@ -407,6 +412,18 @@ def reach_any_period(spark: SparkSession, base_dir: str) -> DataFrame:
     return reach.reach(spark.read.parquet(store))
 
 
+def click_probability(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The latest day's impressions with the chance of a click, as learned from the days before and stored."""
+    from adlens.plans import jobs
+    from adlens.streaming.jobs import new_run_dir
+
+    events = inputs.events(spark, base_dir)
+    latest = click_rates.latest_impression_day(events)
+    model = f"{new_run_dir(spark, 'click_rates')}/model"
+    jobs.learn_click_rates(events, latest, model)
+    return click_rates.scored_impressions(events, latest, spark.read.parquet(model))
+
+
 def spend_spikes(spark: SparkSession, base_dir: str) -> DataFrame:
     """Hours in which an advertiser spends over three times its recent median."""
     return spend.spend_spikes(inputs.events(spark, base_dir))

@@ -382,6 +382,22 @@ REFRESH_AREA_CACHE_SQL = (
     "WHERE geohash NOT IN (SELECT geohash FROM m) "
     "UNION ALL SELECT m.geohash, coalesce(a.answer, CAST([] AS VARCHAR[])), true FROM m LEFT JOIN a ON m.geohash = a.geohash"
 )
+_HASH = " + ".join(
+    f"((strpos('{GEOHASH_ALPHABET}', substr(geohash, {i + 1}, 1)) - 1)::BIGINT << {35 - 5 * i})" for i in range(8))
+_CENTRE = "{low} + ({bits} + 0.5::DOUBLE) * {span} / 1048576"
+_CENTRE_LONG = _CENTRE.format(low=-180, span=360, bits="(" + " + ".join(f"(((h >> {2 * i + 1}) & 1) << {i})" for i in range(20)) + ")")
+_CENTRE_LAT = _CENTRE.format(low=-90, span=180, bits="(" + " + ".join(f"(((h >> {2 * i}) & 1) << {i})" for i in range(20)) + ")")
+NEAREST_ANSWERED_CELL_SQL = (
+    f"WITH r AS (SELECT geohash, areas, {_HASH} AS h FROM ({REFRESH_AREA_CACHE_SQL}) "
+    f"WHERE regexp_full_match(geohash, '[{GEOHASH_ALPHABET}]{{8}}')), "
+    f"c AS (SELECT geohash, areas, radians({_CENTRE_LAT}) AS y, radians({_CENTRE_LONG}) AS x FROM r), "
+    f"o AS (SELECT * FROM c WHERE len(areas) = 0 AND geohash IN (SELECT geohash FROM ({_EVENT_CELLS}))), "
+    "d AS (SELECT o.geohash, c.geohash AS nearest, c.areas, CAST(round(2 * 6371008.8 * asin(sqrt("
+    "sin((c.y - o.y) / 2) ** 2 + cos(c.y) * cos(o.y) * sin((c.x - o.x) / 2) ** 2))) AS BIGINT) AS distance_m "
+    "FROM o, c WHERE len(c.areas) > 0) "
+    "SELECT geohash, nearest, distance_m, areas FROM d WHERE distance_m <= 2000 "
+    "QUALIFY row_number() OVER (PARTITION BY geohash ORDER BY distance_m, nearest) = 1"
+)
 EVENT_BUSINESS_AREA_TAGS_SQL = (
     f"SELECT e.sessionid, e.requestmode, unnest(u.areas) AS area FROM ({_EVENT_CELLS}) e "
     f"JOIN ({_USABLE}) u ON e.geohash = u.geohash WHERE e.in_bounds"
