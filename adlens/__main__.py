@@ -7,6 +7,10 @@
     python -m adlens refresh-cache --log ... --cache <area_cache> --responses <geocode_responses> --out <new cache>
     python -m adlens load-dictionary --dictionary ... --store <old store> --out <new store>
     python -m adlens unified --log ... --dictionary ... --stopwords ... --cache ... --responses ... --work <dir> --out <table>
+    python -m adlens id-list-profiles --log ... --dictionary ... --stopwords ... --cache ... --responses ... --work <dir> --out <table>
+    python -m adlens store-state --log ... --dictionary ... --stopwords ... --cache ... --responses ... --out <state>
+    python -m adlens update-state --state <old state> --log <new events> --dictionary ... --stopwords ... --responses ... --out <new state>
+    python -m adlens stream location --source <folder of arriving files> --checkpoint <dir> --out <dir> [--keep-running]
     python -m adlens query <name> --data <folder> [--show N]
 
 Inputs are Parquet tables; the session comes from the usual Spark
@@ -17,7 +21,15 @@ from __future__ import annotations
 
 import argparse
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+
+from adlens.sources.dictionaries import app_dictionary, stopword_set
+from adlens.sources.geocode import parse_responses
+
+#: Streams by name; the last two also need the dictionary and the stop words.
+STREAMS = {"location": "location_funnel_stream", "hourly": "hourly_funnel_stream", "clicks": "click_join_stream",
+           "misdated": "misdated_lines_stream", "places": "poi_area_count_stream",
+           "tags": "event_tags_stream", "profiles": "profile_stream"}
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -42,9 +54,21 @@ def _parser() -> argparse.ArgumentParser:
     d = sub.add_parser("load-dictionary")
     for a in ("--dictionary", "--store", "--out"):
         d.add_argument(a, required=True)
-    u = sub.add_parser("unified")
-    for a in ("--log", "--dictionary", "--stopwords", "--cache", "--responses", "--work", "--out"):
-        u.add_argument(a, required=True)
+    for name in ("unified", "id-list-profiles"):
+        u = sub.add_parser(name)
+        for a in ("--log", "--dictionary", "--stopwords", "--cache", "--responses", "--work", "--out"):
+            u.add_argument(a, required=True)
+    for name, start in (("store-state", "--cache"), ("update-state", "--state")):
+        k = sub.add_parser(name)
+        for a in (start, "--log", "--dictionary", "--stopwords", "--responses", "--out"):
+            k.add_argument(a, required=True)
+    st = sub.add_parser("stream")
+    st.add_argument("stream", choices=STREAMS)
+    for a in ("--source", "--checkpoint", "--out"):
+        st.add_argument(a, required=True)
+    for a in ("--dictionary", "--stopwords"):
+        st.add_argument(a)
+    st.add_argument("--keep-running", action="store_true", help="wait for more files instead of ending after those present")
     q = sub.add_parser("query")
     q.add_argument("name")
     q.add_argument("--data", required=True)
@@ -52,8 +76,36 @@ def _parser() -> argparse.ArgumentParser:
     return p
 
 
+def _words(spark: SparkSession, args: argparse.Namespace) -> tuple[DataFrame, DataFrame]:
+    """The app dictionary and the stop words."""
+    return app_dictionary(spark.read.parquet(args.dictionary)), stopword_set(spark.read.parquet(args.stopwords))
+
+
+def _keep_state(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Store the first profile state, or fold new events into a stored one."""
+    from adlens.plans import jobs
+
+    log = spark.read.parquet(args.log)
+    answers = parse_responses(spark.read.parquet(args.responses)).select("request_id", "long", "lat", "areas")
+    if args.cmd == "store-state":
+        jobs.store_profile_state(spark, log, *_words(spark, args), spark.read.parquet(args.cache), answers, args.out)
+    else:
+        jobs.update_profile_state(spark, args.state, log, *_words(spark, args), answers, args.out)
+
+
+def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
+    from adlens.streaming import jobs
+
+    side = _words(spark, args) if args.stream in ("tags", "profiles") else ()
+    start = getattr(jobs, STREAMS[args.stream])
+    start(spark, args.source, *side, args.checkpoint, args.out, available_now=not args.keep_running).awaitTermination()
+
+
 def main(argv: list[str] | None = None) -> None:
-    args = _parser().parse_args(argv)
+    parser = _parser()
+    args = parser.parse_args(argv)
+    if args.cmd == "stream" and args.stream in ("tags", "profiles") and not (args.dictionary and args.stopwords):
+        parser.error(f"the {args.stream} stream needs --dictionary and --stopwords")
     spark = SparkSession.builder.appName(f"adlens-{args.cmd}").getOrCreate()
     from adlens.plans import jobs
 
@@ -76,6 +128,12 @@ def main(argv: list[str] | None = None) -> None:
         preview = jobs.unified_profiles(spark, args.log, args.dictionary, args.stopwords, args.cache, args.responses,
                                         args.work, args.out)
         preview.show(preview.count(), truncate=False)
+    elif args.cmd == "id-list-profiles":
+        jobs.profile_by_id_list(spark, args.log, args.dictionary, args.stopwords, args.cache, args.responses, args.work, args.out)
+    elif args.cmd in ("store-state", "update-state"):
+        _keep_state(spark, args)
+    elif args.cmd == "stream":
+        _stream(spark, args)
     elif args.cmd == "query":
         from adlens.plans import queries
 

@@ -2,7 +2,12 @@
 
 import os
 
+import pytest
+
 from adlens.__main__ import main
+from adlens.plans import queries
+from adlens.streaming import jobs as streams
+from tests.compare import diff, spark_rows
 
 
 def test_cli_writes_tags(spark, sf001, scratch):
@@ -15,3 +20,28 @@ def test_cli_writes_tags(spark, sf001, scratch):
 def test_cli_query(spark, sf001, capsys):
     main(["query", "carrier_funnel", "--data", sf001, "--show", "2"])
     assert "raw_requests" in capsys.readouterr().out
+
+
+def test_cli_runs_streams(spark, sf001, scratch):
+    lines = f"{sf001}/ad_log_lines.parque[t]"
+    main(["stream", "location", "--source", lines, "--checkpoint", f"{scratch}/c1", "--out", f"{scratch}/funnel"])
+    got = streams.location_funnel_report(spark, f"{scratch}/funnel")
+    assert not diff(spark_rows(got), spark_rows(queries.stream_location_funnel(spark, sf001)))
+    side = ["--dictionary", f"{sf001}/app_dict_lines.parquet", "--stopwords", f"{sf001}/stopword_lines.parquet"]
+    tags = ["stream", "tags", "--source", lines, "--checkpoint", f"{scratch}/c2", "--out", f"{scratch}/tags"]
+    main(tags + side)
+    assert spark.read.parquet(f"{scratch}/tags").count() > 0
+    with pytest.raises(SystemExit):
+        main(tags)
+
+
+def test_cli_updates_stored_profiles(spark, sf001, scratch):
+    log = spark.read.parquet(f"{sf001}/ad_events.parquet")
+    late = "coalesce(requestdate >= '2026-11-07', false)"
+    log.where(f"not {late}").write.parquet(f"{scratch}/old_log")
+    log.where(late).write.parquet(f"{scratch}/new_log")
+    side = [a for name, table in (("dictionary", "app_dict_lines"), ("stopwords", "stopword_lines"), ("responses", "geocode_responses"))
+            for a in (f"--{name}", f"{sf001}/{table}.parquet")]
+    main(["store-state", "--log", f"{scratch}/old_log", "--cache", f"{sf001}/area_cache.parquet", *side, "--out", f"{scratch}/old"])
+    main(["update-state", "--log", f"{scratch}/new_log", "--state", f"{scratch}/old", *side, "--out", f"{scratch}/new"])
+    assert not diff(spark_rows(spark.read.parquet(f"{scratch}/new/profiles")), spark_rows(queries.unified_profiles(spark, sf001)))
