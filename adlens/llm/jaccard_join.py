@@ -46,6 +46,8 @@ HEAVY_SHARE = 0.01
 BUCKET_ENTRIES = 500_000
 #: Entries that a task sorts at a time while it reads texts.
 BLOCK_ENTRIES = 500_000
+#: Bytes of texts that Spark hands to a task's Python worker at a time.
+BATCH_BYTES = 4 << 20
 #: Packed rows that a batch of entries is dealt into at most, up to a million buckets.
 FAN_OUT = 1000
 #: 64-bit words of token parities per set.
@@ -53,18 +55,21 @@ PARITY_WORDS = 8
 
 
 @contextmanager
-def finished_shuffles_removed(spark: SparkSession) -> Iterator[None]:
-    """Lets Spark delete shuffle files as soon as the query that wrote them ends.
+def lean_queries(spark: SparkSession) -> Iterator[None]:
+    """Lets Spark delete shuffle files as soon as the query that wrote them ends, and hand texts to Python a few MB at a time.
 
-    Only for results that are checkpointed inside the block. The caller's setting comes back afterwards.
+    Only for results that are checkpointed inside the block. The caller's settings come back afterwards.
     """
-    name = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
-    before = spark.conf.get(name, "false")
-    spark.conf.set(name, "true")
+    lean = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+            "spark.sql.execution.arrow.maxBytesPerBatch": str(BATCH_BYTES)}
+    before = {name: spark.conf.get(name) for name in lean}
+    for name, value in lean.items():
+        spark.conf.set(name, value)
     try:
         yield
     finally:
-        spark.conf.set(name, before)
+        for name, value in before.items():
+            spark.conf.set(name, value)
 
 
 def _vertex(tokens: np.ndarray) -> int:
@@ -81,8 +86,9 @@ def _set_rows(k: int):
                              "size": texts[often], "heavy": True})
 
     def rows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        seen, held = {}, 0
         for batch in batches:
-            vertices, sizes, seen, held = [], [], {}, 0
+            vertices, sizes = [], []
             for tokens in shingle_sets(batch["text"], k):
                 vertices.append(_vertex(tokens) if len(tokens) else None)
                 sizes.append(len(tokens))
@@ -93,8 +99,8 @@ def _set_rows(k: int):
                     yield frequent(seen)
                     seen, held = {}, 0
             yield pd.DataFrame({"id": batch["id"], "vertex": pd.array(vertices, "Int64"), "size": sizes, "heavy": False})
-            if seen:
-                yield frequent(seen)
+        if seen:
+            yield frequent(seen)
 
     return rows
 
@@ -159,8 +165,8 @@ def _token_entries(k: int, deal: Deal):
             return deal.pack({"vertex": np.repeat(np.array(vertices, np.int64), sizes),
                               "size": np.repeat(sizes, sizes).astype(np.int32), "token": np.concatenate(sets)})
 
+        sets, vertices, held = [], [], 0
         for batch in batches:
-            sets, vertices, held = [], [], 0
             for tokens in shingle_sets(batch["text"], k):
                 if len(tokens) > 1 and (v := _vertex(tokens)) not in seen:
                     seen.add(v)
@@ -170,8 +176,8 @@ def _token_entries(k: int, deal: Deal):
                 if held > BLOCK_ENTRIES:
                     yield packed(sets, vertices)
                     sets, vertices, held = [], [], 0
-            if sets:
-                yield packed(sets, vertices)
+        if sets:
+            yield packed(sets, vertices)
 
     return rows
 
@@ -329,7 +335,8 @@ def similar_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     """
     ensure_checkpoint_dir(docs.sparkSession)
     texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
-    found = texts.mapInPandas(_set_rows(k), "id long, vertex long, size long, heavy boolean").checkpoint()
+    with lean_queries(docs.sparkSession):
+        found = texts.mapInPandas(_set_rows(k), "id long, vertex long, size long, heavy boolean").checkpoint()
     sets = found.where("not heavy").drop("heavy")
     total = sets.agg(F.sum("size"), F.max("size"), F.count_distinct("vertex")).first()
     entries, largest, distinct = total[0] or 0, total[1] or 0, total[2]
@@ -342,7 +349,7 @@ def similar_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     partitions = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     packed = "bucket int, vertex binary, size binary, token binary"
     by_token, by_vertex = Deal(buckets, heavy), Deal(buckets, heavy, by_vertex=True)
-    with finished_shuffles_removed(docs.sparkSession):
+    with lean_queries(docs.sparkSession):
         entries = by_token.finish(texts.mapInPandas(_token_entries(k, by_token), packed))
         shared = entries.groupBy("bucket").applyInPandas(_shared_tokens(by_vertex), packed + ", sets binary").checkpoint()
         index = (by_vertex.finish(shared).groupBy("bucket")

@@ -16,7 +16,7 @@ from functools import lru_cache
 import numpy as np
 
 #: Entries of a memo before it starts afresh: about 100 MB.
-MEMO_ENTRIES = 500_000
+MEMO_ENTRIES = 250_000
 #: How the byte-level tokenizers split a text before they merge.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 _SPACE_BESIDE_SPACE = re.compile(r" \s|\s ")

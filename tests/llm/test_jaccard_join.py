@@ -5,7 +5,7 @@ import re
 
 import pytest
 
-from adlens.llm.jaccard_join import first_of_each_class, similar_texts
+from adlens.llm.jaccard_join import first_of_each_class, lean_queries, similar_texts
 
 SCHEMA = "doc_id long, text string, id string, vertex string"
 
@@ -82,3 +82,18 @@ def test_copies_that_share_an_id_or_have_none(spark):
     kept = first_of_each_class(spark.createDataFrame(rows, SCHEMA)).collect()
     assert sorted((r.doc_id or 0, (r.text or "")[:5]) for r in kept) == [(0, ""), (0, ""), (0, "a b c"), (7, "w0 w1"), (9, "d e"), (9, "f g")]
     assert first_of_each_class(spark.createDataFrame([], SCHEMA)).count() == 0
+
+
+def test_texts_reach_python_a_few_megabytes_at_a_time(spark):
+    name = "spark.sql.execution.arrow.maxBytesPerBatch"
+    before = spark.conf.get(name)
+    texts = spark.range(0, 6000, 1, 1).selectExpr("repeat('x', 4000) AS text")
+
+    def sizes(batches):
+        for batch in batches:
+            yield batch.assign(size=batch["text"].str.len().sum())[["size"]].head(1)
+
+    with lean_queries(spark):
+        found = [r["size"] for r in texts.mapInPandas(sizes, "size long").collect()]
+    assert sum(found) == 24_000_000 and max(found) < 5_000_000
+    assert spark.conf.get(name) == before
