@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from adlens.operators import areas, click_rates, identity, journeys, keywords, nearest_areas, poi, profiles, reach, reports, spend, tag_sets, tagging
 from adlens.plans import inputs
+from adlens.plans.parallelism import in_small_tasks
 from adlens.sources import log_text
 
 # ---------------------------------------------------------------- ingest
@@ -298,7 +299,7 @@ def _id_list_tags(spark: SparkSession, base_dir: str) -> DataFrame:
 
     ensure_checkpoint_dir(spark)
     return profiles.id_list_tags(
-        inputs.events(spark, base_dir, heavy=True),
+        in_small_tasks(inputs.events(spark, base_dir)),
         inputs.dictionary(spark, base_dir),
         inputs.stopwords(spark, base_dir),
         refresh_area_cache(spark, base_dir).checkpoint(),

@@ -3,6 +3,7 @@
 from pyspark.sql import functions as F
 
 from adlens.operators import areas, poi, profiles, reports, tagging
+from adlens.plans.parallelism import in_small_tasks
 from adlens.sources import log_text
 from adlens.sources.dictionaries import app_dictionary, stopword_set, upsert_app_names
 from adlens.sources.geocode import parse_responses
@@ -191,3 +192,11 @@ def test_profiles_key_choice(spark):
     assert rows[("IM: A", "LC00")] == 3
     assert rows[("IM: A", "MC: B")] == 0
     assert {c for c, _ in rows} == {"IM: A"}
+
+
+def test_rows_of_a_large_partition_are_dealt_into_several_tasks(spark):
+    table = spark.range(0, 8000, 1, spark.sparkContext.defaultParallelism).selectExpr("'same' AS name")
+    dealt = in_small_tasks(table).groupBy(F.spark_partition_id()).count().collect()
+    assert sum(r["count"] for r in dealt) == 8000
+    # Equal rows are spread as well.
+    assert max(r["count"] for r in dealt) < 8000 / spark.sparkContext.defaultParallelism / 4
