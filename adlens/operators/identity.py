@@ -102,6 +102,8 @@ def star_forest(edges: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFrame:
 def connected_components(spark: SparkSession, edges: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFrame:
     """(id, component) for every vertex of the string edge list ``edges(src, dst)``."""
     ensure_checkpoint_dir(spark)
+    # Read three times below; the events behind them are read once.
+    edges = edges.checkpoint()
     vertices = edges.select(F.col("src").alias("id")).union(edges.select(F.col("dst").alias("id"))).distinct()
     ids = _dense_ids(vertices)
     src = ids.select(F.col("id").alias("src"), F.col("vid").alias("a"))

@@ -18,10 +18,13 @@ from pyspark.sql import functions as F
 
 from adlens.operators.identity import connected_components, identity_edges
 from adlens.operators.profiles import identity_vertices
+from adlens.session import ensure_checkpoint_dir
 
 
 def touched_components(spark: SparkSession, labels: DataFrame, star: DataFrame) -> DataFrame:
     """(id, component) of the identifiers in ``star(src, dst)`` and of the stored labels they reach."""
+    ensure_checkpoint_dir(spark)
+    star = star.checkpoint()
     touched = star.select(F.col("dst").alias("id")).distinct()
     known = touched.join(labels, "id").select(F.col("id").alias("src"), F.col("component").alias("dst"))
     return connected_components(spark, star.unionByName(known))

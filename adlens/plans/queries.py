@@ -524,7 +524,8 @@ def _fold_in_last_day(spark: SparkSession, base_dir: str) -> str:
     run = new_run_dir(spark, "profile_state")
     _, history, batch = _latest_day(inputs.events(spark, base_dir, heavy=True))
     side = inputs.dictionary(spark, base_dir), inputs.stopwords(spark, base_dir)
-    answers = _geocode_areas(spark, base_dir)
+    # Both jobs need the parsed responses.
+    answers = _geocode_areas(spark, base_dir).where(F.size("areas") > 0).checkpoint()
     jobs.store_profile_state(spark, history, *side, inputs.area_cache(spark, base_dir), answers, f"{run}/old")
     jobs.update_profile_state(spark, f"{run}/old", batch, *side, answers, f"{run}/new")
     return f"{run}/new"

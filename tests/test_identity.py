@@ -67,3 +67,17 @@ def test_colliding_hash_values_stay_apart(spark):
     # "Aa" and "BB" share a 32-bit string hash; identifiers are compared whole.
     got = run(spark, [("IM: Aa", "IM: Aa"), ("IM: BB", "IM: BB")])
     assert got == {"IM: Aa": "IM: Aa", "IM: BB": "IM: BB"}
+
+
+def test_the_events_behind_the_edges_are_read_once(spark):
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            read.add(len(batch))
+            yield batch
+
+    edges = spark.createDataFrame([("a", "b"), ("b", "c"), ("x", "y")], "src string, dst string").mapInPandas(counted, "src string, dst string")
+    labels = {tuple(r) for r in connected_components(spark, edges).collect()}
+    assert labels == {("a", "a"), ("b", "a"), ("c", "a"), ("x", "x"), ("y", "x")}
+    assert read.value == 3
